@@ -31,4 +31,4 @@ def signed_decimal_text(text: Column) -> Column:
 
 def parse_date(text: Column, fmt: str) -> Column:
     """Date read with a Spark datetime pattern; NULL when the text does not match."""
-    return F.try_to_date(text, F.lit(fmt))
+    return F.try_to_date(text, fmt)
