@@ -35,14 +35,14 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, bytes):
         return value.hex()
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     return value
 
 
