@@ -8,10 +8,11 @@ continuously running counterparts live in ``tidewater.streaming.edit_streams``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import floor_time
+from tidewater.operators.running import prior_max
 from tidewater.operators.edit_events import (WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE,
                                              countable_types, decode_value, event_columns,
                                              explode_batches, human_events, parse_events,
@@ -49,30 +50,14 @@ def edit_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
             .select("topic", "partition", "offset", F.col("kind").alias("reason"), "raw"))
 
 
-def late_events(events: DataFrame, delay: str = WATERMARK_DELAY,
-                ranges: int | None = None) -> DataFrame:
+def late_events(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Events older than the watermark in force when they arrive, one at a time.
 
     The watermark of an event is the largest event time among events strictly
     earlier in arrival order (timestamp, partition, offset) minus ``delay``.
-    That is a running maximum over the whole log; it is computed without a
-    single-task window: arrival positions are range-partitioned into balanced,
-    ordered slices, each slice computes its own running maximum, and a tiny
-    prefix over the slice maxima (one row per slice) supplies what came before.
     """
-    spark = events.sparkSession
     keys = ["msg_timestamp", "msg_partition", "msg_offset"]
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positions = events.groupBy(*keys).agg(F.max("event_time").alias("pos_max"))
-    sliced = positions.repartitionByRange(ranges, *keys).withColumn("slice", F.spark_partition_id())
-    within = Window.partitionBy("slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("local_prev", F.max("pos_max").over(within))
-    slice_max = sliced.groupBy("slice").agg(F.max("pos_max").alias("slice_max"))
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = slice_max.select("slice", F.max("slice_max").over(earlier).alias("before"))
-    prev = (local.join(F.broadcast(prefix), "slice")
-            .select(*keys, F.greatest("local_prev", "before").alias("prev_max")))
-    return (events.join(prev, keys)
+    return (prior_max(events, "event_time", keys, name="prev_max")
             .withColumn("watermark", F.col("prev_max") - F.expr(f"INTERVAL {delay}"))
             .where(F.col("event_time") < F.col("watermark")))
 
