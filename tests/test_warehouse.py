@@ -16,6 +16,7 @@ CASES = [
     (wh.currency_satellite_latest, wh.CURRENCY_SATELLITE_LATEST_SQL),
     (wh.currency_current_view, wh.CURRENCY_CURRENT_VIEW_SQL),
     (wh.currency_monthly_mart, wh.CURRENCY_MONTHLY_MART_SQL),
+    (wh.currency_current_view_latest, wh.CURRENCY_CURRENT_VIEW_LATEST_SQL),
     (wh.ods_calendar_partitions, wh.ODS_CALENDAR_PARTITIONS_SQL),
     (wh.ods_current_quotes, wh.ODS_CURRENT_QUOTES_SQL),
     (wh.current_view_ods_mismatch, wh.CURRENT_VIEW_ODS_MISMATCH_SQL),

@@ -115,6 +115,12 @@ def district_crime_profile_dedup_codes(spark: SparkSession, folder: str) -> Data
                             dedupe_lookup=True)
 
 
+def district_crime_profile_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-district profile whose monthly median keeps months of different years apart."""
+    return district_profile(load_incidents(spark, folder), load_offense_codes(spark, folder),
+                            period_cols=("year", "month"))
+
+
 def monthly_median(incidents: DataFrame, period_cols: list[str], exact: bool = True) -> DataFrame:
     """Per district: the number of observed periods and the median count per period."""
     counts = count_per_period(with_district(incidents), "district_id", period_cols)
@@ -204,6 +210,10 @@ DISTRICT_CRIME_PROFILE_DEDUP_CODES_SQL = DISTRICT_CRIME_PROFILE_SQL.replace(
     "JOIN offense_codes c ON",
     "JOIN (SELECT code, min(name) AS name FROM offense_codes GROUP BY code) c ON")
 
+DISTRICT_CRIME_PROFILE_YEAR_MONTH_SQL = DISTRICT_CRIME_PROFILE_SQL.replace(
+    "SELECT district_id, month, count(*) AS n FROM inc GROUP BY 1, 2",
+    "SELECT district_id, year, month, count(*) AS n FROM inc GROUP BY 1, 2, 3")
+
 DISTRICT_MONTHLY_MEDIAN_YEAR_MONTH_SQL = r"""
 WITH mon AS (SELECT coalesce(district, 'UNKNOWN') AS district_id, year, month, count(*) AS n
              FROM incidents GROUP BY 1, 2, 3)

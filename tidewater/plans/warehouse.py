@@ -16,6 +16,7 @@ touches only that load's partitions.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -181,7 +182,8 @@ def tag_with_loads(stage_batch: DataFrame, registry: DataFrame,
     """Stage rows with the ``file_id`` and ``load_ts`` of their business date's load."""
     loads = registry.where((F.col("source") == source) & (F.col("file_name") == file_name)
                            ).select("file_id", "load_ts", "business_dt")
-    return stage_batch.join(broadcast_if_small(loads), "business_dt")
+    # The registry holds one row per registered business date: bounded, so broadcast.
+    return stage_batch.join(F.broadcast(loads), "business_dt")
 
 
 def ods_rows(tagged: DataFrame) -> DataFrame:
@@ -326,43 +328,69 @@ class Warehouse:
         return self.spark.table(self.name(table)).select(*[f.name for f in schema.fields])
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append by column name (partition columns go last, as the table stores them)."""
+        """Append by column name (partition columns go last, as the table stores them).
+
+        Rows bound for a partitioned table are rebalanced by the partition
+        column first, so each partition gets few, well-sized files; adaptive
+        execution splits a partition too large for one task.
+        """
         stored = self.spark.table(self.name(table)).columns
+        part = self.TABLES[table][1]
+        if part:
+            rows = rows.hint("rebalance", part)
         rows.select(*[F.col(c) for c in stored]).write.insertInto(self.name(table))
 
     def load_delivery(self, raw: DataFrame, as_of: datetime,
-                      date_format: str = QUOTE_DATE_FORMAT) -> None:
-        """Stage one delivery (or many) and run registry, ODS, hub and satellite loads.
+                      date_format: str = QUOTE_DATE_FORMAT,
+                      loads: tuple[str, ...] = ("registry", "ods", "hub", "satellite")) -> None:
+        """Stage one delivery (or many) and run the registry, ODS, hub and satellite loads.
 
         Every step only appends what is not stored yet, so rerunning a delivery
         adds no rows. The stage takes a business date once: a re-sent
-        delivery of an already staged date stages nothing.
+        delivery of an already staged date stages nothing. ``loads`` picks the
+        loads after the stage (the registry runs whenever a later one does).
         """
         good, bad = stage_quotes(raw, date_format)
         staged_dates = self.table("stage").select("business_dt").distinct()
-        self.append("stage", good.join(staged_dates, "business_dt", "left_anti"))
         rejected_dates = self.table("stage_rejects").select(
             F.col("delivery_date").alias("business_dt")).distinct()
-        self.append("stage_rejects",
-                    bad.join(rejected_dates, bad.delivery_date == rejected_dates.business_dt,
-                             "left_anti").drop("business_dt"))
+        self._append_all([
+            ("stage", good.join(staged_dates, "business_dt", "left_anti")),
+            ("stage_rejects", bad.join(rejected_dates, bad.delivery_date == rejected_dates.business_dt,
+                                       "left_anti").drop("business_dt"))])
         # Distinct calendar dates: at most one row per day, safe to broadcast.
         dates = raw.select(F.col("delivery_date").alias("business_dt")).distinct()
+        if not loads:
+            return
         batch = self.table("stage").join(F.broadcast(dates), "business_dt", "left_semi")
         self.append("registry", new_registry_rows(batch, self.table("registry"), as_of,
                                                   self.source, self.file_name))
         tagged = tag_with_loads(batch, self.table("registry"), self.source, self.file_name)
-        ods_new = ods_rows(tagged)
-        existing = self.table("ods").join(F.broadcast(dates), "business_dt", "left_semi")
-        self.append("ods", _null_safe_anti(ods_new, existing,
-                                           ["file_id", "business_dt", "dt", "cur_id"]))
-        self.append("hub", _null_safe_anti(hub_rows(tagged), self.table("hub"), ["hk_cur_id"]))
-        if self.satellite_compare == "latest":
-            sat_new = satellite_latest_rows(tagged, self.table("satellite"))
-        else:
-            sat_new = _null_safe_anti(satellite_rows(tagged), self.table("satellite"),
-                                      ["hk_cur_id", "hashdiff"])
-        self.append("satellite", sat_new)
+        pending = []
+        if "ods" in loads:
+            existing = self.table("ods").join(F.broadcast(dates), "business_dt", "left_semi")
+            pending.append(("ods", _null_safe_anti(ods_rows(tagged), existing,
+                                                   ["file_id", "business_dt", "dt", "cur_id"])))
+        if "hub" in loads:
+            pending.append(("hub", _null_safe_anti(hub_rows(tagged), self.table("hub"),
+                                                   ["hk_cur_id"])))
+        if "satellite" in loads:
+            if self.satellite_compare == "latest":
+                sat_new = satellite_latest_rows(tagged, self.table("satellite"))
+            else:
+                sat_new = _null_safe_anti(satellite_rows(tagged), self.table("satellite"),
+                                          ["hk_cur_id", "hashdiff"])
+            pending.append(("satellite", sat_new))
+        # Store, hub and satellite only read the stage and the registry, so their
+        # jobs run side by side.
+        if pending:
+            self._append_all(pending)
+
+    def _append_all(self, pending: list[tuple[str, DataFrame]]) -> None:
+        """Append to several independent tables as concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            for done in [pool.submit(self.append, table, rows) for table, rows in pending]:
+                done.result()
 
     def publish_current_view(self) -> str:
         """Publish the current view as a temporary view over hub and satellite."""
@@ -382,12 +410,13 @@ def delivery_clock(raw: DataFrame) -> datetime:
 
 
 def loaded_warehouse(spark: SparkSession, folder: str, as_of: datetime | None = None,
-                     satellite_compare: str = "history") -> Warehouse:
-    """A fresh warehouse with the whole quote table loaded at once."""
+                     satellite_compare: str = "history",
+                     loads: tuple[str, ...] = ("registry", "ods", "hub", "satellite")) -> Warehouse:
+    """A fresh warehouse with the whole quote table loaded at once (``loads`` only)."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"), satellite_compare=satellite_compare)
     wh.create_tables()
     raw = load_quote_lines(spark, folder)
-    wh.load_delivery(raw, as_of or delivery_clock(raw))
+    wh.load_delivery(raw, as_of or delivery_clock(raw), loads=loads)
     return wh
 
 
@@ -395,12 +424,12 @@ def loaded_warehouse(spark: SparkSession, folder: str, as_of: datetime | None =
 
 def coin_stage_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stage rows of the whole quote table (read back from the stage table)."""
-    return loaded_warehouse(spark, folder).table("stage")
+    return loaded_warehouse(spark, folder, loads=()).table("stage")
 
 
 def coin_stage_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows the stage load could not convert, with the reason."""
-    return loaded_warehouse(spark, folder).table("stage_rejects")
+    return loaded_warehouse(spark, folder, loads=()).table("stage_rejects")
 
 
 def coin_stage_load_signed(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,54 +451,62 @@ def coin_numeric_overflow_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_constraint_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Key, NOT NULL and length violations of the staged quotes."""
-    return stage_constraint_report(loaded_warehouse(spark, folder).table("stage"))
+    return stage_constraint_report(loaded_warehouse(spark, folder, loads=()).table("stage"))
 
 
 def load_registry_update(spark: SparkSession, folder: str) -> DataFrame:
     """The load registry after registering every business date of the quotes."""
-    return loaded_warehouse(spark, folder).table("registry")
+    return loaded_warehouse(spark, folder, loads=("registry",)).table("registry")
 
 
 def ods_history_load(spark: SparkSession, folder: str) -> DataFrame:
     """The operational store after loading the whole quote table."""
-    return loaded_warehouse(spark, folder).table("ods")
+    return loaded_warehouse(spark, folder, loads=("ods",)).table("ods")
 
 
 def currency_hub_load(spark: SparkSession, folder: str) -> DataFrame:
     """The currency hub after loading the whole quote table."""
-    return loaded_warehouse(spark, folder).table("hub")
+    return loaded_warehouse(spark, folder, loads=("hub",)).table("hub")
 
 
 def currency_satellite_load(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics satellite (compared against all history)."""
-    return loaded_warehouse(spark, folder).table("satellite")
+    return loaded_warehouse(spark, folder, loads=("satellite",)).table("satellite")
 
 
 def currency_satellite_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics satellite recording every change against the latest version."""
-    return loaded_warehouse(spark, folder, satellite_compare="latest").table("satellite")
+    return loaded_warehouse(spark, folder, satellite_compare="latest",
+                            loads=("satellite",)).table("satellite")
 
 
 def currency_current_view(spark: SparkSession, folder: str) -> DataFrame:
     """Current measures per currency and day, published as a view."""
-    wh = loaded_warehouse(spark, folder)
+    wh = loaded_warehouse(spark, folder, loads=("hub", "satellite"))
+    return spark.table(wh.publish_current_view())
+
+
+def currency_current_view_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current view over the satellite that records every change against the latest
+    version, so a value restored to an earlier state becomes current again."""
+    wh = loaded_warehouse(spark, folder, satellite_compare="latest", loads=("hub", "satellite"))
     return spark.table(wh.publish_current_view())
 
 
 def currency_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly averages of the current measures per currency."""
-    wh = loaded_warehouse(spark, folder)
+    wh = loaded_warehouse(spark, folder, loads=("hub", "satellite"))
     return monthly_mart(spark.table(wh.publish_current_view()))
 
 
 def ods_calendar_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Operational-store rows per age-based calendar partition."""
-    return calendar_partitions(loaded_warehouse(spark, folder).table("ods"))
+    return calendar_partitions(loaded_warehouse(spark, folder, loads=("ods",)).table("ods"))
 
 
 def ods_current_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Newest stored quote per currency and day."""
-    return ods_current(loaded_warehouse(spark, folder).table("ods"))
+    return ods_current(loaded_warehouse(spark, folder, loads=("ods",)).table("ods"))
 
 
 def current_view_ods_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,23 +516,28 @@ def current_view_ods_mismatch(spark: SparkSession, folder: str) -> DataFrame:
                              spark.table(wh.publish_current_view()))
 
 
-def warehouse_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every delivery in date order, twice each, and report the table sizes.
+def replay_deliveries(spark: SparkSession, raw: DataFrame, root: str,
+                      runs_per_delivery: int = 2) -> Warehouse:
+    """Load each delivery of ``raw`` in date order, ``runs_per_delivery`` times each.
 
     Each delivery runs with ``as_of`` at its own midnight (UTC). The loop is
     over deliveries (one per week); all row work inside it runs on Spark.
     """
-    raw = load_quote_lines(spark, folder)
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse_replay"))
+    wh = Warehouse(spark, root)
     wh.create_tables()
     deliveries = [r[0] for r in raw.select("delivery_date").distinct()
                   .orderBy("delivery_date").collect()]
     for day in deliveries:
         rows = raw.where(F.col("delivery_date") == F.lit(day))
         as_of = datetime(day.year, day.month, day.day)
-        wh.load_delivery(rows, as_of)
-        wh.load_delivery(rows, as_of)
-    view = spark.table(wh.publish_current_view())
+        for _ in range(runs_per_delivery):
+            wh.load_delivery(rows, as_of)
+    return wh
+
+
+def table_sizes(wh: Warehouse) -> DataFrame:
+    """Row counts of every warehouse table, the current view and the monthly mart."""
+    view = wh.spark.table(wh.publish_current_view())
     sizes = [("registry", wh.table("registry")), ("stage", wh.table("stage")),
              ("ods", wh.table("ods")), ("hub", wh.table("hub")),
              ("satellite", wh.table("satellite")), ("current_view", view),
@@ -508,6 +550,13 @@ def warehouse_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def warehouse_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery in date order, twice each, and report the table sizes."""
+    wh = replay_deliveries(spark, load_quote_lines(spark, folder),
+                           new_work_dir(spark, "warehouse_replay"))
+    return table_sizes(wh)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # Statements over the raw ``coin_quote_lines`` table that state what the jobs
 # above return for a whole-table load stamped at the latest delivery's midnight.
@@ -637,6 +686,9 @@ SELECT cur_id, dt, {_M} FROM (
 WHERE rn = 1
 """
 
+CURRENCY_CURRENT_VIEW_LATEST_SQL = CURRENCY_CURRENT_VIEW_SQL.replace(
+    CURRENCY_SATELLITE_LOAD_SQL, CURRENCY_SATELLITE_LATEST_SQL)
+
 CURRENCY_MONTHLY_MART_SQL = f"""
 SELECT cur_id, date_trunc('month', dt)::DATE AS month,
   {', '.join(f"sum({m})::DOUBLE / count({m}) AS avg_{m}" for m in MEASURES)}
