@@ -134,7 +134,7 @@ def test_replay_of_deliveries_equals_whole_load(spark, sf001, scratch_dir):
              .limit(4).collect()]
     subset = raw.where(F.col("delivery_date").isin(first))
     replayed = {r.table_name: r.row_count for r in
-                wh.table_sizes(wh.replay_deliveries(spark, subset, f"{scratch_dir}/replay")).collect()}
+                wh.table_sizes(wh.replay_deliveries(subset, f"{scratch_dir}/replay")).collect()}
     whole = wh.Warehouse(spark, f"{scratch_dir}/whole")
     whole.create_tables()
     whole.load_delivery(subset, wh.delivery_clock(subset))

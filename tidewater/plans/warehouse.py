@@ -61,8 +61,13 @@ def load_quote_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- stage
 
 def land_as_text(raw: DataFrame) -> DataFrame:
-    """Raw rows with every column as text, as a CSV landing holds them."""
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
+    """Raw rows with every quote column as text, as a CSV landing holds them.
+
+    ``delivery_date`` is the delivery's business day (file metadata, not a CSV
+    column) and stays a date, so filters on it reach the scan.
+    """
+    return raw.select("delivery_date",
+                      *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[1:]])
 
 
 def _price_ok(text: Column) -> Column:
@@ -117,7 +122,11 @@ def convert_quotes(landed: DataFrame, date_format: str = QUOTE_DATE_FORMAT,
 def stage_quotes(raw: DataFrame, date_format: str = QUOTE_DATE_FORMAT,
                  signed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split raw quote rows into (stage rows, rejected raw rows with their reason)."""
-    converted = convert_quotes(land_as_text(raw), date_format, signed)
+    return split_converted(convert_quotes(land_as_text(raw), date_format, signed), signed)
+
+
+def split_converted(converted: DataFrame, signed: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(stage rows, rejected raw rows) of a ``convert_quotes`` result."""
     stage_cols = [f.name for f in (STAGE_SIGNED if signed else STAGE).fields]
     good = converted.where(F.col("reason").isNull()).select(*stage_cols)
     bad = (converted.where(F.col("reason").isNotNull())
@@ -339,18 +348,22 @@ class Warehouse:
         if part:
             rows = rows.hint("rebalance", part)
         rows.select(*[F.col(c) for c in stored]).write.insertInto(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
 
     def load_delivery(self, raw: DataFrame, as_of: datetime,
                       date_format: str = QUOTE_DATE_FORMAT,
-                      loads: tuple[str, ...] = ("registry", "ods", "hub", "satellite")) -> None:
+                      loads: tuple[str, ...] = ("registry", "ods", "hub", "satellite"),
+                      converted: DataFrame | None = None) -> None:
         """Stage one delivery (or many) and run the registry, ODS, hub and satellite loads.
 
         Every step only appends what is not stored yet, so rerunning a delivery
         adds no rows. The stage takes a business date once: a re-sent
         delivery of an already staged date stages nothing. ``loads`` picks the
         loads after the stage (the registry runs whenever a later one does).
+        ``converted`` may carry ``raw`` already passed through ``convert_quotes``.
         """
-        good, bad = stage_quotes(raw, date_format)
+        good, bad = split_converted(converted if converted is not None
+                                    else convert_quotes(land_as_text(raw), date_format))
         staged_dates = self.table("stage").select("business_dt").distinct()
         rejected_dates = self.table("stage_rejects").select(
             F.col("delivery_date").alias("business_dt")).distinct()
@@ -516,22 +529,40 @@ def current_view_ods_mismatch(spark: SparkSession, folder: str) -> DataFrame:
                              spark.table(wh.publish_current_view()))
 
 
-def replay_deliveries(spark: SparkSession, raw: DataFrame, root: str,
-                      runs_per_delivery: int = 2) -> Warehouse:
+def replay_deliveries(raw: DataFrame, root: str, runs_per_delivery: int = 2,
+                      rows_per_partition: int = 1_000_000,
+                      date_format: str = QUOTE_DATE_FORMAT) -> Warehouse:
     """Load each delivery of ``raw`` in date order, ``runs_per_delivery`` times each.
 
     Each delivery runs with ``as_of`` at its own midnight (UTC). The loop is
-    over deliveries (one per week); all row work inside it runs on Spark.
+    over deliveries (one per week); all row work inside it runs on Spark, in
+    the session of ``raw``. While it runs, that session's shuffle width is
+    sized from each delivery's row count (``rows_per_partition``), so a small
+    weekly delivery is not spread over hundreds of near-empty tasks; the
+    previous settings are restored afterwards.
     """
-    wh = Warehouse(spark, root)
+    session = raw.sparkSession
+    wh = Warehouse(session, root)
     wh.create_tables()
-    deliveries = [r[0] for r in raw.select("delivery_date").distinct()
-                  .orderBy("delivery_date").collect()]
-    for day in deliveries:
-        rows = raw.where(F.col("delivery_date") == F.lit(day))
-        as_of = datetime(day.year, day.month, day.day)
-        for _ in range(runs_per_delivery):
-            wh.load_delivery(rows, as_of)
+    sizes = {r[0]: r[1] for r in raw.groupBy("delivery_date").count().collect()}
+    saved = {k: session.conf.get(k) for k in
+             ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    default_width = int(saved["spark.sql.shuffle.partitions"])
+    converted = convert_quotes(land_as_text(raw), date_format)
+    try:
+        for day in sorted(sizes):
+            width = max(1, min(default_width, -(-sizes[day] // rows_per_partition)))
+            session.conf.set("spark.sql.shuffle.partitions", str(width))
+            session.conf.set("spark.sql.adaptive.enabled",
+                             saved["spark.sql.adaptive.enabled"] if width > 1 else "false")
+            day_rows = raw.where(F.col("delivery_date") == F.lit(day))
+            day_converted = converted.where(F.col("delivery_date") == F.lit(day))
+            as_of = datetime(day.year, day.month, day.day)
+            for _ in range(runs_per_delivery):
+                wh.load_delivery(day_rows, as_of, converted=day_converted)
+    finally:
+        for key, value in saved.items():
+            session.conf.set(key, value)
     return wh
 
 
@@ -552,8 +583,8 @@ def table_sizes(wh: Warehouse) -> DataFrame:
 
 def warehouse_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivery in date order, twice each, and report the table sizes."""
-    wh = replay_deliveries(spark, load_quote_lines(spark, folder),
-                           new_work_dir(spark, "warehouse_replay"))
+    loader = spark.newSession()
+    wh = replay_deliveries(load_quote_lines(loader, folder), new_work_dir(spark, "warehouse_replay"))
     return table_sizes(wh)
 
 

@@ -18,7 +18,8 @@ def _stream_path(path: str) -> str:
     """A path pattern a file stream can watch.
 
     File streams watch folders; a single landed file is matched through a
-    one-item glob so the stream still starts from the first message.
+    one-item glob (files under a matched folder are found recursively), so the
+    stream still starts from the first message.
     """
     head, _, tail = path.rstrip("/").rpartition("/")
     if any(ch in tail for ch in "*?[{"):
@@ -46,11 +47,12 @@ def stream_messages(spark: SparkSession, path: str | None = None,
         for key, value in kafka_options.items():
             reader = reader.option(key, value)
         return reader.load()
-    reader = spark.readStream.schema(schema)
+    if starting_offsets != "earliest":
+        raise ValueError("landed message files are always read from the first file; "
+                         "starting at the latest offset needs a broker")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if starting_offsets == "latest":
-        reader = reader.option("latestFirst", True)
     return reader.parquet(_stream_path(path))
 
 

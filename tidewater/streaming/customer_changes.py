@@ -28,10 +28,9 @@ def _change_stream(spark: SparkSession, folder: str, kafka_options: dict | None
 def change_feed_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the change topic from its earliest offset into a table of strings."""
     work = new_work_dir(spark, "change_feed_strings")
-    query = sink_stream_table(change_strings(_change_stream(spark, folder)), f"{work}/table",
-                              f"{work}/checkpoint")
-    run_to_completion(query)
-    return spark.read.parquet(f"{work}/table")
+    strings = change_strings(_change_stream(spark, folder))
+    run_to_completion(sink_stream_table(strings, f"{work}/table", f"{work}/checkpoint"))
+    return spark.read.schema(strings.schema).parquet(f"{work}/table")
 
 
 class StateTable:
