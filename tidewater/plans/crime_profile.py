@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import label_prefix
-from tidewater.operators.aggregates import count_centroid, count_per_period, median_of_counts
+from tidewater.operators.aggregates import count_per_period, median_of_counts
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.ranking import rank_in_group, top_labels
 from tidewater.schemas import INCIDENTS, OFFENSE_CODES
-from tidewater.session import new_work_dir
+from tidewater.session import cut_lineage, new_work_dir
 from tidewater.sinks.files import sink_single_file
 from tidewater.sources.files import read_table, scan_parquet
 
@@ -50,15 +50,36 @@ def offense_labels(codes: DataFrame, dedupe: bool = False) -> DataFrame:
     return codes.select("code", label_prefix(F.col("name")).alias("label"))
 
 
-def code_label_counts(incidents: DataFrame, codes: DataFrame, dedupe: bool = False) -> DataFrame:
+def incident_cells(incidents: DataFrame, period_cols: list[str]) -> DataFrame:
+    """Incidents pre-aggregated per (district, period, offense code).
+
+    This is the only pass over the raw incidents: it carries row counts and
+    coordinate sums, so totals, centroids, per-period counts and per-code
+    counts all derive from it. It holds at most districts x periods x codes
+    rows, whatever the number of incidents, and is checkpointed once so the
+    three branches of the profile read it instead of the incidents.
+    """
+    return (with_district(incidents)
+            .groupBy("district_id", *period_cols, "offense_code")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum("lat").alias("lat_sum"), F.count("lat").alias("lat_n"),
+                 F.sum("long").alias("lng_sum"), F.count("long").alias("lng_n")))
+
+
+def code_label_counts(incidents: DataFrame, codes: DataFrame, dedupe: bool = False,
+                      cells: DataFrame | None = None) -> DataFrame:
     """Joined rows per ``(district_id, code, label)``.
 
     Incidents are counted per (district, code) before the join, so the join
     sees one row per pair instead of one per incident. A code listed twice in
     the lookup matches twice; NULL or unlisted codes match nothing.
     """
-    per_code = (with_district(incidents).where(F.col("offense_code").isNotNull())
-                .groupBy("district_id", "offense_code").agg(F.count(F.lit(1)).alias("n")))
+    if cells is None:
+        per_code = (with_district(incidents).where(F.col("offense_code").isNotNull())
+                    .groupBy("district_id", "offense_code").agg(F.count(F.lit(1)).alias("n")))
+    else:
+        per_code = (cells.where(F.col("offense_code").isNotNull())
+                    .groupBy("district_id", "offense_code").agg(F.sum("n").alias("n")))
     labels = broadcast_if_small(offense_labels(codes, dedupe))
     return (per_code.join(labels, per_code.offense_code == labels.code)
             .groupBy("district_id", "code", "label").agg(F.sum("n").alias("n")))
@@ -73,11 +94,14 @@ def district_profile(incidents: DataFrame, codes: DataFrame, k: int = 3,
     ``"label"`` sums a label over its codes first. ``period_cols`` are the
     columns that define a month (``("month",)`` pools years).
     """
-    inc = with_district(incidents)
-    totals = count_centroid(inc, "district_id", "lat", "long", total="crimes_total")
-    monthly = median_of_counts(count_per_period(inc, "district_id", list(period_cols)),
-                               "district_id", name="crimes_monthly")
-    counts = code_label_counts(incidents, codes, dedupe_lookup)
+    cells = cut_lineage(incident_cells(incidents, list(period_cols)))
+    totals = cells.groupBy("district_id").agg(
+        F.sum("n").alias("crimes_total"),
+        F.try_divide(F.sum("lat_sum"), F.sum("lat_n")).alias("lat"),
+        F.try_divide(F.sum("lng_sum"), F.sum("lng_n")).alias("lng"))
+    per_period = cells.groupBy("district_id", *period_cols).agg(F.sum("n").alias("n"))
+    monthly = median_of_counts(per_period, "district_id", name="crimes_monthly")
+    counts = code_label_counts(incidents, codes, dedupe_lookup, cells=cells)
     if rank_by == "label":
         counts = counts.groupBy("district_id", "label").agg(F.sum("n").alias("n"))
         tie_break = []

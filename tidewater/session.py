@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clocks, adaptive execution with skew
 # handling, and no web UI.
@@ -59,3 +59,15 @@ def workspace_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share a folder."""
     return f"{workspace_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and read it back.
+
+    Used for small intermediates that several branches of a plan read, so the
+    large input behind them is scanned once; the files survive executor loss.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{workspace_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
