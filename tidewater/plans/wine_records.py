@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.formatting import format_record
 from tidewater.schemas import WINE_LINES
 from tidewater.session import new_work_dir
-from tidewater.sources.files import read_table
+from tidewater.sources.files import read_table, spread
 
 # Member name -> (accepted JSON types as reported by schema_of_variant, Spark type).
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -37,7 +37,7 @@ REPORT_FIELDS = [("ID", "%d", "id"), ("COUNTRY", "%s", "country"), ("POINTS", "%
 
 
 def load_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "wine_review_lines", WINE_LINES)
+    return spread(read_table(spark, folder, "wine_review_lines", WINE_LINES))
 
 
 def _member_type(doc: Column, name: str) -> Column:

@@ -18,6 +18,19 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cluster's cores).
+
+    Parsing-heavy jobs over a small input that arrived as one file or row
+    group would otherwise run in a single task. Large inputs already have
+    more partitions than cores and are returned untouched (no shuffle).
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a written Parquet report or table back."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

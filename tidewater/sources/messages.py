@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewater.schemas import MESSAGES
+from tidewater.sources.files import spread
 
 
 def _stream_path(path: str) -> str:
@@ -27,9 +28,10 @@ def _stream_path(path: str) -> str:
     return f"{head}/{{{tail}}}"
 
 
-def read_messages(spark: SparkSession, path: str, schema: T.StructType = MESSAGES) -> DataFrame:
-    """The whole message log as a batch DataFrame."""
-    return spark.read.schema(schema).parquet(path)
+def read_messages(spark: SparkSession, path: str, schema: T.StructType = MESSAGES,
+                  min_partitions: int | None = None) -> DataFrame:
+    """The whole message log as a batch DataFrame, spread over the cores for parsing."""
+    return spread(spark.read.schema(schema).parquet(path), min_partitions)
 
 
 def stream_messages(spark: SparkSession, path: str | None = None,
@@ -43,7 +45,8 @@ def stream_messages(spark: SparkSession, path: str | None = None,
     broker is read directly; otherwise ``path`` names landed message files.
     """
     if kafka_options:
-        reader = spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
+        reader = (spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
+                  .option("minPartitions", spark.sparkContext.defaultParallelism))
         for key, value in kafka_options.items():
             reader = reader.option(key, value)
         return reader.load()
