@@ -36,3 +36,19 @@ def top_labels(counts: DataFrame, key: str, label: str, count: str, k: int,
             .agg(F.array_join(F.transform(
                 F.array_sort(F.collect_list(F.struct(F.col("__pos"), F.col(label).alias("l")))),
                 lambda x: x["l"]), sep).alias(name)))
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[str], newest: bool = False) -> DataFrame:
+    """One row per ``keys``: the smallest by ``order`` (or the largest with ``newest``).
+
+    Same row as ``latest_per_key`` with all-ascending (NULLs first) or
+    all-descending (NULLs last) order, but computed as ``min``/``max`` of a
+    struct led by the order columns. That is an aggregation, so Spark
+    combines partial results before the shuffle and a key holding a third of
+    the rows never has to be sorted in one task. Rows tied on ``order`` must
+    be interchangeable (e.g. identical copies).
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    pick = F.max if newest else F.min
+    best = df.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in order + rest]).select(*df.columns)

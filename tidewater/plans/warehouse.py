@@ -31,7 +31,7 @@ from tidewater.functions.text import digits_only
 from tidewater.operators.aggregates import period_average
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.quality import check_constraints
-from tidewater.operators.ranking import latest_per_key
+from tidewater.operators.ranking import first_per_key, latest_per_key
 from tidewater.schemas import (COIN_QUOTE_LINES, HUB, MEASURES, ODS, REGISTRY, SATELLITE,
                                STAGE)
 from tidewater.session import new_work_dir
@@ -197,9 +197,8 @@ def tag_with_loads(stage_batch: DataFrame, registry: DataFrame,
 
 def ods_rows(tagged: DataFrame) -> DataFrame:
     """One row per (file_id, dt, cur_id); conflicting stage rows keep the smallest measures."""
-    order = [F.col(m).asc_nulls_first() for m in MEASURES]
-    return latest_per_key(tagged, ["file_id", "dt", "cur_id"], order).select(
-        *[f.name for f in ODS.fields])
+    cols = [f.name for f in ODS.fields]
+    return first_per_key(tagged.select(*cols), ["file_id", "dt", "cur_id"], MEASURES).select(*cols)
 
 
 def hub_rows(tagged: DataFrame) -> DataFrame:
@@ -218,9 +217,9 @@ def with_hashes(tagged: DataFrame) -> DataFrame:
 
 def satellite_rows(tagged: DataFrame) -> DataFrame:
     """One row per distinct (hk_cur_id, hashdiff), from the earliest load holding it."""
-    versions = with_hashes(tagged)
-    return latest_per_key(versions, ["hk_cur_id", "hashdiff"], [F.col("file_id").asc()]
-                          ).select(*[f.name for f in SATELLITE.fields])
+    cols = [f.name for f in SATELLITE.fields]
+    versions = with_hashes(tagged).select(*cols)
+    return first_per_key(versions, ["hk_cur_id", "hashdiff"], ["file_id"]).select(*cols)
 
 
 def satellite_latest_rows(tagged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -250,10 +249,10 @@ def current_view(hub: DataFrame, satellite: DataFrame) -> DataFrame:
 
     Ties on ``load_ts`` go to the larger ``file_id``, then the larger ``hashdiff``.
     """
-    joined = satellite.join(hub.select("hk_cur_id", "cur_id"), "hk_cur_id")
-    latest = latest_per_key(joined, ["cur_id", "dt"],
-                            [F.col("load_ts").desc(), F.col("file_id").desc(),
-                             F.col("hashdiff").desc()])
+    joined = satellite.join(hub.select("hk_cur_id", "cur_id"), "hk_cur_id").select(
+        "cur_id", "dt", "load_ts", "file_id", "hashdiff", *MEASURES)
+    latest = first_per_key(joined, ["cur_id", "dt"], ["load_ts", "file_id", "hashdiff"],
+                           newest=True)
     return latest.select("cur_id", "dt", *MEASURES)
 
 
@@ -264,8 +263,8 @@ def monthly_mart(current: DataFrame) -> DataFrame:
 
 def ods_current(ods: DataFrame) -> DataFrame:
     """Newest stored row per (cur_id, dt), straight from the operational store."""
-    return latest_per_key(ods, ["cur_id", "dt"], [F.col("file_id").desc()]).select(
-        "cur_id", "dt", "file_id", *MEASURES)
+    return first_per_key(ods.select("cur_id", "dt", "file_id", *MEASURES), ["cur_id", "dt"],
+                         ["file_id"], newest=True).select("cur_id", "dt", "file_id", *MEASURES)
 
 
 def view_ods_mismatch(ods_latest: DataFrame, view: DataFrame) -> DataFrame:
