@@ -3,7 +3,6 @@
 import contextlib
 import io
 
-from pyspark.sql import functions as F
 
 from tidewater.plans import change_capture as cc
 from tidewater.plans import crime_profile as cp

@@ -29,7 +29,6 @@ from tidewater.functions.casting import (decimal_or_null, is_plain_decimal, pars
 from tidewater.functions.hashing import hash_diff, hash_key
 from tidewater.functions.text import digits_only
 from tidewater.operators.aggregates import period_average
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.quality import check_constraints
 from tidewater.operators.ranking import first_per_key, latest_per_key
 from tidewater.schemas import (COIN_QUOTE_LINES, HUB, MEASURES, ODS, REGISTRY, SATELLITE,
@@ -169,6 +168,12 @@ def _null_safe_anti(df: DataFrame, existing: DataFrame, keys: list[str]) -> Data
     return df.join(other, cond, "left_anti")
 
 
+def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` appear in ``keys_df``, NULL matching NULL."""
+    other = keys_df.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    return df.join(other, [df[k].eqNullSafe(other[f"__k_{k}"]) for k in keys], "left_semi")
+
+
 def new_registry_rows(stage_batch: DataFrame, registry: DataFrame, as_of: datetime,
                       source: str = SOURCE, file_name: str = FILE_NAME) -> DataFrame:
     """One new load per business date not yet registered for (source, file_name).
@@ -223,23 +228,29 @@ def satellite_rows(tagged: DataFrame) -> DataFrame:
 
 
 def satellite_latest_rows(tagged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Versions that differ from the latest one before them, per (hk_cur_id, dt).
+    """Versions that differ from the version before them, per (hk_cur_id, dt).
 
     Within a currency-day, versions are walked in (file_id, hashdiff) order; a
     version is kept when it differs from its predecessor, so A, B, A keeps all
-    three. ``existing`` seeds each key with its latest stored version.
+    three. With ``existing``, versions already stored are skipped and the
+    stored history of the touched currency-days (a handful of rows each) is
+    walked together with the new ones, so reruns and late loads add nothing
+    twice.
     """
     cols = [f.name for f in SATELLITE.fields]
-    cand = (with_hashes(tagged).select(*cols)
-            .dropDuplicates(["hk_cur_id", "dt", "file_id", "hashdiff"])
-            .withColumn("__new", F.lit(True)))
+    version_key = ["hk_cur_id", "dt", "file_id", "hashdiff"]
+    cand = with_hashes(tagged).select(*cols).dropDuplicates(version_key)
     if existing is not None:
-        seed = latest_per_key(existing, ["hk_cur_id", "dt"],
-                              [F.col("file_id").desc(), F.col("hashdiff").desc()])
-        cand = cand.unionByName(seed.select(*cols).withColumn("__new", F.lit(False)))
+        cand = _null_safe_anti(cand, existing, version_key)
+        days = cand.select("hk_cur_id", "dt").distinct()
+        history = _null_safe_semi(existing.select(*cols), days, ["hk_cur_id", "dt"])
+        walk = cand.withColumn("__new", F.lit(True)).unionByName(
+            history.withColumn("__new", F.lit(False)))
+    else:
+        walk = cand.withColumn("__new", F.lit(True))
     prev = F.lag("hashdiff").over(Window.partitionBy("hk_cur_id", "dt")
                                   .orderBy("file_id", "hashdiff"))
-    return (cand.withColumn("__prev", prev)
+    return (walk.withColumn("__prev", prev)
             .where(F.col("__new") & (F.col("__prev").isNull() | (F.col("__prev") != F.col("hashdiff"))))
             .select(*cols))
 
