@@ -8,7 +8,7 @@ bounded size check.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def weight_report(customers: DataFrame, orders: DataFrame, products: DataFrame,
 def orders_clock(orders: DataFrame) -> datetime:
     """Default report time: midnight of the latest order day (the data's own clock)."""
     day = orders.agg(F.max("order_date")).first()[0]
-    return datetime(day.year, day.month, day.day)
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
 
 
 def customer_weight_snapshot(spark: SparkSession, folder: str) -> DataFrame:

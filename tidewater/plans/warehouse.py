@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -429,7 +429,7 @@ def delivery_clock(raw: DataFrame) -> datetime:
     the same input produce the same tables.
     """
     day = raw.agg(F.max("delivery_date")).first()[0]
-    return datetime(day.year, day.month, day.day)
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
 
 
 def loaded_warehouse(spark: SparkSession, folder: str, as_of: datetime | None = None,
@@ -567,7 +567,7 @@ def replay_deliveries(raw: DataFrame, root: str, runs_per_delivery: int = 2,
                              saved["spark.sql.adaptive.enabled"] if width > 1 else "false")
             day_rows = raw.where(F.col("delivery_date") == F.lit(day))
             day_converted = converted.where(F.col("delivery_date") == F.lit(day))
-            as_of = datetime(day.year, day.month, day.day)
+            as_of = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
             for _ in range(runs_per_delivery):
                 wh.load_delivery(day_rows, as_of, converted=day_converted)
     finally:
