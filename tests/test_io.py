@@ -106,3 +106,12 @@ def test_relational_helpers(spark):
     stamped = add_audit_columns(df, "FILE_CSV", datetime(2020, 1, 1))
     assert {r.source for r in stamped.collect()} == {"FILE_CSV"}
     assert [r.x for r in preview(df, 2, [F.col("x").desc()]).collect()] == [3, 2]
+
+
+def test_appended_columns_are_readable_with_merge_schema(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "evolving")
+    spark.createDataFrame([(1, "a")], "id int, v string").write.parquet(path)
+    spark.createDataFrame([(2, "b", 3.5)], "id int, v string, extra double").write.mode("append").parquet(path)
+    merged = spark.read.option("mergeSchema", True).parquet(path)
+    assert merged.columns == ["id", "v", "extra"]
+    assert sorted((r.id, r.extra) for r in merged.collect()) == [(1, None), (2, 3.5)]
