@@ -324,7 +324,7 @@ class Warehouse:
     file_name: str = FILE_NAME
     satellite_compare: str = "history"
 
-    TABLES = {"stage": (STAGE, None), "stage_rejects": (REJECTS, None),
+    TABLES = {"stage": (STAGE, "business_dt"), "stage_rejects": (REJECTS, "delivery_date"),
               "registry": (REGISTRY, None), "ods": (ODS, "business_dt"),
               "hub": (HUB, None), "satellite": (SATELLITE, None)}
 
@@ -374,15 +374,19 @@ class Warehouse:
         """
         good, bad = split_converted(converted if converted is not None
                                     else convert_quotes(land_as_text(raw), date_format))
-        staged_dates = self.table("stage").select("business_dt").distinct()
-        rejected_dates = self.table("stage_rejects").select(
-            F.col("delivery_date").alias("business_dt")).distinct()
-        self._append_all([
-            ("stage", good.join(staged_dates, "business_dt", "left_anti")),
-            ("stage_rejects", bad.join(rejected_dates, bad.delivery_date == rejected_dates.business_dt,
-                                       "left_anti").drop("business_dt"))])
         # Distinct calendar dates: at most one row per day, safe to broadcast.
+        # Every lookup below is restricted to these dates, so only their
+        # partitions of the stored tables are listed and read.
         dates = raw.select(F.col("delivery_date").alias("business_dt")).distinct()
+        staged_dates = (self.table("stage").join(F.broadcast(dates), "business_dt", "left_semi")
+                        .select("business_dt").distinct())
+        rejected_dates = (self.table("stage_rejects")
+                          .join(F.broadcast(dates.select(F.col("business_dt").alias("delivery_date"))),
+                                "delivery_date", "left_semi")
+                          .select("delivery_date").distinct())
+        self._append_all([
+            ("stage", good.join(staged_dates, "business_dt", "left_anti")),
+            ("stage_rejects", bad.join(rejected_dates, "delivery_date", "left_anti"))])
         if not loads:
             return
         batch = self.table("stage").join(F.broadcast(dates), "business_dt", "left_semi")
