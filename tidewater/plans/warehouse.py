@@ -330,6 +330,7 @@ class Warehouse:
 
     def __post_init__(self):
         self.db = f"dwh_{uuid.uuid4().hex[:10]}"
+        self._pool: ThreadPoolExecutor | None = None
 
     def name(self, table: str) -> str:
         return f"{self.db}.{table}"
@@ -384,14 +385,20 @@ class Warehouse:
                           .join(F.broadcast(dates.select(F.col("business_dt").alias("delivery_date"))),
                                 "delivery_date", "left_semi")
                           .select("delivery_date").distinct())
-        self._append_all([
+        first_wave = [
             ("stage", good.join(staged_dates, "business_dt", "left_anti")),
-            ("stage_rejects", bad.join(rejected_dates, "delivery_date", "left_anti"))])
+            ("stage_rejects", bad.join(rejected_dates, "delivery_date", "left_anti"))]
+        if loads:
+            # Dates with staged rows once this stage step commits: those already
+            # staged plus those staged now. Known before the stage write, so the
+            # registry is written in the same wave, still before anything reads it.
+            staged_after = staged_dates.unionByName(good.select("business_dt")).distinct()
+            first_wave.append(("registry", new_registry_rows(
+                staged_after, self.table("registry"), as_of, self.source, self.file_name)))
+        self._append_all(first_wave)
         if not loads:
             return
         batch = self.table("stage").join(F.broadcast(dates), "business_dt", "left_semi")
-        self.append("registry", new_registry_rows(batch, self.table("registry"), as_of,
-                                                  self.source, self.file_name))
         tagged = tag_with_loads(batch, self.table("registry"), self.source, self.file_name)
         pending = []
         if "ods" in loads:
@@ -414,10 +421,16 @@ class Warehouse:
             self._append_all(pending)
 
     def _append_all(self, pending: list[tuple[str, DataFrame]]) -> None:
-        """Append to several independent tables as concurrent Spark jobs."""
-        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-            for done in [pool.submit(self.append, table, rows) for table, rows in pending]:
-                done.result()
+        """Append to several independent tables as concurrent Spark jobs.
+
+        The worker threads are kept for the warehouse's lifetime: each Python
+        thread holds its own gateway connection to the JVM, which is costly
+        to open and close for every load.
+        """
+        if self._pool is None:
+            self._pool = ThreadPoolExecutor(max_workers=3, thread_name_prefix="dwh-load")
+        for done in [self._pool.submit(self.append, table, rows) for table, rows in pending]:
+            done.result()
 
     def publish_current_view(self) -> str:
         """Publish the current view as a temporary view over hub and satellite."""
