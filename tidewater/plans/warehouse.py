@@ -30,7 +30,7 @@ from tidewater.functions.hashing import hash_diff, hash_key
 from tidewater.functions.text import digits_only
 from tidewater.operators.aggregates import period_average
 from tidewater.operators.quality import check_constraints
-from tidewater.operators.ranking import first_per_key, latest_per_key
+from tidewater.operators.ranking import first_per_key
 from tidewater.schemas import (COIN_QUOTE_LINES, HUB, MEASURES, ODS, REGISTRY, SATELLITE,
                                STAGE)
 from tidewater.session import new_work_dir
