@@ -19,6 +19,7 @@ from tidewater.sources.jdbc import scan_jdbc
 
 def test_raw_csv_keeps_header_names_and_text(spark, scratch_dir):
     path = os.path.join(scratch_dir, "quotes.csv")
+    # A made-up quote delivery for the test.
     with open(path, "w") as fh:
         fh.write('Currency,Date,Open,Volume,Market Cap\nAAA,"Sep 22, 2017",1.5,"1,000",-\n')
     raw = scan_csv_raw(spark, path)
