@@ -9,8 +9,9 @@ adds nothing.
 
 Tables live in their own catalog database (Parquet, one folder per table under
 the warehouse root). The registry is written before the loads that read its
-ids. The ODS is partitioned by business date, so the rerun check of a load
-touches only that load's partitions.
+ids. Stage, rejects and ODS are partitioned by business date and the satellite
+by quote month, so the rerun check of a load reads only the partitions of the
+dates that load carries, never the whole stored history.
 """
 
 from __future__ import annotations
@@ -49,6 +50,9 @@ PRICES = ["price_open", "price_max", "price_min", "price_close"]
 HASHDIFF_ORDER = ["price_open", "price_min", "price_max", "price_close",
                   "market_vol_usd", "market_cap_usd"]
 REJECTS = T.StructType(COIN_QUOTE_LINES.fields + [T.StructField("reason", T.StringType())])
+# The satellite as stored: the public columns plus the month of ``dt``, its
+# partition column (a delivery touches one or two months).
+SATELLITE_STORED = T.StructType(SATELLITE.fields + [T.StructField("dt_month", T.DateType())])
 STAGE_SIGNED = T.StructType(STAGE.fields[:7] + [
     T.StructField(m, T.DecimalType(38, 6)) for m in ("market_vol_usd", "market_cap_usd")])
 
@@ -326,7 +330,8 @@ class Warehouse:
 
     TABLES = {"stage": (STAGE, "business_dt"), "stage_rejects": (REJECTS, "delivery_date"),
               "registry": (REGISTRY, None), "ods": (ODS, "business_dt"),
-              "hub": (HUB, None), "satellite": (SATELLITE, None)}
+              "hub": (HUB, None), "satellite": (SATELLITE_STORED, "dt_month")}
+    PUBLIC = {"satellite": SATELLITE}
 
     def __post_init__(self):
         self.db = f"dwh_{uuid.uuid4().hex[:10]}"
@@ -344,9 +349,15 @@ class Warehouse:
                            f"USING parquet{parted} LOCATION '{self.root}/{table}'")
 
     def table(self, table: str) -> DataFrame:
-        schema = self.TABLES[table][0]
+        schema = self.PUBLIC.get(table, self.TABLES[table][0])
         return self.spark.table(self.name(table)).select(*[f.name for f in schema.fields])
 
+    def satellite_months(self, months: DataFrame) -> DataFrame:
+        """Stored satellite rows of the given ``dt_month`` values only (partition-pruned)."""
+        stored = self.spark.table(self.name("satellite"))
+        return stored.join(F.broadcast(months), "dt_month", "left_semi").select(
+            *[f.name for f in SATELLITE.fields])
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Append by column name (partition columns go last, as the table stores them).
 
@@ -356,6 +367,8 @@ class Warehouse:
         """
         stored = self.spark.table(self.name(table)).columns
         part = self.TABLES[table][1]
+        if table == "satellite":
+            rows = rows.withColumn("dt_month", F.trunc("dt", "month"))
         if part:
             rows = rows.hint("rebalance", part)
         rows.select(*[F.col(c) for c in stored]).write.insertInto(self.name(table))
@@ -409,11 +422,15 @@ class Warehouse:
             pending.append(("hub", _null_safe_anti(hub_rows(tagged), self.table("hub"),
                                                    ["hk_cur_id"])))
         if "satellite" in loads:
+            # A version's hashdiff covers its day, so stored versions that can
+            # match lie in the months this delivery quotes (a calendar-bounded
+            # set, broadcast); only those partitions are read.
+            months = batch.select(F.trunc("dt", "month").alias("dt_month")).distinct()
+            stored = self.satellite_months(months)
             if self.satellite_compare == "latest":
-                sat_new = satellite_latest_rows(tagged, self.table("satellite"))
+                sat_new = satellite_latest_rows(tagged, stored)
             else:
-                sat_new = _null_safe_anti(satellite_rows(tagged), self.table("satellite"),
-                                          ["hk_cur_id", "hashdiff"])
+                sat_new = _null_safe_anti(satellite_rows(tagged), stored, ["hk_cur_id", "hashdiff"])
             pending.append(("satellite", sat_new))
         # Store, hub and satellite only read the stage and the registry, so their
         # jobs run side by side.
