@@ -116,3 +116,26 @@ def test_appended_columns_are_readable_with_merge_schema(spark, scratch_dir):
     merged = spark.read.option("mergeSchema", True).parquet(path)
     assert merged.columns == ["id", "v", "extra"]
     assert sorted((r.id, r.extra) for r in merged.collect()) == [(1, None), (2, 3.5)]
+
+
+def test_numbered_lines_across_splits(spark, scratch_dir):
+    from tidewater.sources.files import scan_numbered_lines
+    folder = os.path.join(scratch_dir, "reviews")
+    os.makedirs(folder)
+    expected = {}
+    for f in range(3):
+        name = os.path.join(folder, f"part-{f}.jsonl")
+        # Made-up review lines, including empty ones.
+        lines = [("" if i % 17 == 0 else '{"id": %d, "title": "t%d"}' % (i, i)) for i in range(500 + f * 300)]
+        with open(name, "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        for i, line in enumerate(lines, start=1):
+            expected[(os.path.basename(name), i)] = line
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = scan_numbered_lines(spark, folder)
+        assert df.select("file_name").distinct().count() == 3
+        got = {(os.path.basename(r.file_name), r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected

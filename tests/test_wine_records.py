@@ -41,3 +41,14 @@ def test_strict_member_types(spark):
                          "TITLE : Beta: {Reserve}\nVARIETY : \nWINERY : \n")
     assert "PRICE : 0.00\n" in blocks[9] and "ID : 0\n" in blocks[9]
     assert 'TITLE : café "x"\n' in blocks[10]
+
+
+def test_review_files_from_text(spark, scratch_dir):
+    import os
+    path = os.path.join(scratch_dir, "reviews.jsonl")
+    # Made-up review lines: a record, an empty line and a broken line.
+    with open(path, "w") as fh:
+        fh.write('{"id": 1, "title": "A"}\n\n{"id": 2,\n')
+    parsed = wr.parse_review_files(spark, path)
+    got = sorted((r.line_no, r.accepted) for r in parsed.collect())
+    assert got == [(1, True), (2, False), (3, False)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.formatting import format_record
 from tidewater.schemas import WINE_LINES
 from tidewater.session import new_work_dir
-from tidewater.sources.files import read_table, spread
+from tidewater.sources.files import read_table, scan_numbered_lines, spread
 
 # Member name -> (accepted JSON types as reported by schema_of_variant, Spark type).
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -62,6 +62,11 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
                                                     *members)
 
 
+def parse_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """``parse_reviews`` over JSON-lines files read as text, numbered per file."""
+    return parse_reviews(spread(scan_numbered_lines(spark, path)))
+
+
 def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("accepted").select(*RECORD_COLUMNS)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,32 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("line")))
 
 
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` for every line of the text files at ``path``.
+
+    Large files are split across tasks; within a split lines come in file
+    order, so a line's number is its position inside the split plus the
+    number of lines in the earlier splits of the same file. Only one row per
+    split goes through the small prefix step; lines themselves never leave
+    their task.
+    """
+    lines = (spark.read.text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("row_id"),
+                     F.col("value").alias("line")))
+    blocks = lines.groupBy("file_name", "block").agg(F.min("row_id").alias("first_id"),
+                                                     F.count(F.lit(1)).alias("n"))
+    earlier = (Window.partitionBy("file_name").orderBy("block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return (lines.join(blocks.select("file_name", "block", "first_id", "before"),
+                       ["file_name", "block"])
+            .select("file_name",
+                    (F.col("before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
+                    "line"))
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header row; declared types when given, else inferred ones."""
     reader = spark.read.option("header", True)
