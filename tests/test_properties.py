@@ -7,6 +7,7 @@ import os
 from collections import Counter, defaultdict
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.edit_events import human_events, parse_events
@@ -42,8 +43,9 @@ def test_approx_median_rank_within_bound(spark, sf001, odd):
             assert min(abs(r - target) for r in ranks) <= max(1, n / 10000)
 
 
-def test_republish_round_trips_to_feed(spark, sf001):
-    messages = ea.load_edit_messages(spark, sf001)
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_republish_round_trips_to_feed(spark, request, data):
+    messages = ea.load_edit_messages(spark, request.getfixturevalue(data))
     published = ea.republish_events(messages)
     assert published.where(F.col("key").isNotNull()).count() == 0
     back = published.select(F.from_json("value", EDIT_EVENT_RAW).alias("e"))
@@ -101,9 +103,11 @@ def _render(t):
     return "struct<" + ",".join(f"{k}:{_render(v)}" for k, v in sorted(t[1].items())) + ">"
 
 
-def test_field_catalog_matches_brute_force(spark, sf001):
-    got = {r.field: (r.data_type, r.occurrences) for r in ea.edit_field_catalog(spark, sf001).collect()}
-    values = duckdb.sql(f"SELECT decode(value) FROM '{_table(sf001, 'edit_messages')}' "
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_field_catalog_matches_brute_force(spark, request, data):
+    folder = request.getfixturevalue(data)
+    got = {r.field: (r.data_type, r.occurrences) for r in ea.edit_field_catalog(spark, folder).collect()}
+    values = duckdb.sql(f"SELECT decode(value) FROM '{_table(folder, 'edit_messages')}' "
                         "WHERE value IS NOT NULL").fetchall()
     types, occurrences = {}, Counter()
     for (text,) in values:
