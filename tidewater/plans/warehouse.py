@@ -449,6 +449,12 @@ class Warehouse:
         for done in [self._pool.submit(self.append, table, rows) for table, rows in pending]:
             done.result()
 
+    def close(self) -> None:
+        """Release the load threads (they are started again on the next load)."""
+        if self._pool is not None:
+            self._pool.shutdown()
+            self._pool = None
+
     def publish_current_view(self) -> str:
         """Publish the current view as a temporary view over hub and satellite."""
         view = f"{self.db}_current_view"
@@ -474,6 +480,7 @@ def loaded_warehouse(spark: SparkSession, folder: str, as_of: datetime | None =
     wh.create_tables()
     raw = load_quote_lines(spark, folder)
     wh.load_delivery(raw, as_of or delivery_clock(raw), loads=loads)
+    wh.close()
     return wh
 
 
@@ -605,6 +612,7 @@ def replay_deliveries(raw: DataFrame, root: str, runs_per_delivery: int = 2,
             for _ in range(runs_per_delivery):
                 wh.load_delivery(day_rows, as_of, converted=day_converted)
     finally:
+        wh.close()
         for key, value in saved.items():
             session.conf.set(key, value)
     return wh
