@@ -8,7 +8,7 @@ stays bounded however many rows Spark puts in a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,21 +90,6 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each different word once.
-
-        Returns their bytes end to end, where each starts in them, and for
-        every word the one it equals.
-        """
-        order = np.argsort(hashes := self.hashes())
-        first = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-        which = np.empty(len(order), dtype=np.int64)
-        which[order] = np.cumsum(first) - 1
-        chosen = order[first]
-        spans = np.stack([self.starts[chosen], self.ends[chosen]], axis=1).ravel()
-        data, bounds = join_pieces(np.arange(len(chosen)) * 2, self.data, spans)
-        return data, bounds, which
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""
         eights = np.lib.stride_tricks.sliding_window_view(
@@ -189,3 +174,45 @@ def join_pieces(ids: np.ndarray, table: np.ndarray, table_bounds: np.ndarray) ->
     np.cumsum(sizes, out=bounds[1:])
     take = np.arange(bounds[-1]) + np.repeat(table_bounds[ids] - bounds[:-1], sizes)
     return table[take], bounds
+
+
+class WordCodes:
+    """Codes of words, where each different word is encoded once.
+
+    ``encode`` takes the bytes of words end to end and where each starts, and
+    returns their codes in the same form. Codes are kept for later batches,
+    and dropped once ``limit`` words are held.
+    """
+
+    def __init__(self, encode: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+                 limit: int = 1_000_000):
+        self.encode, self.limit = encode, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.empty(0, dtype=np.uint64)
+        self.codes = np.empty(0, dtype=np.int32)
+        self.spans = np.empty((0, 2), dtype=np.int64)  # of each word's codes
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all words end to end, and where each word's codes start."""
+        order = np.argsort(hashes := words.hashes())
+        first = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+        which = np.empty(len(order), dtype=np.int64)
+        which[order] = np.cumsum(first) - 1
+        chosen, hashes = order[first], hashes[order[first]]
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if len(self.hashes) + new.sum() > self.limit:
+            self._forget()
+            new[:] = True
+        if new.any():
+            take = chosen[new]
+            spans = np.stack([words.starts[take], words.ends[take]], axis=1).ravel()
+            codes, bounds = self.encode(*join_pieces(np.arange(len(take)) * 2, words.data, spans))
+            spans = np.stack([bounds[:-1], bounds[1:]], axis=1) + len(self.codes)
+            self.codes = np.concatenate([self.codes, codes.astype(np.int32)])
+            self.hashes = np.concatenate([self.hashes, hashes[new]])
+            order = np.argsort(self.hashes, kind="stable")
+            self.hashes, self.spans = self.hashes[order], np.concatenate([self.spans, spans])[order]
+        place = np.searchsorted(self.hashes, hashes)
+        return join_pieces(place[which] * 2, self.codes, self.spans.ravel())

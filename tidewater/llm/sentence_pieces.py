@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.flat_text import SPACE, FlatText, join_pieces, slices
+from tidewater.llm.flat_text import SPACE, FlatText, WordCodes, join_pieces, slices
 from tidewater.sources import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -78,6 +78,7 @@ class PieceModel:
                  else p.replace(WORD_MARK, " ").encode() for i, p in enumerate(pieces)]
         self.shown = np.frombuffer(b"".join(shown), dtype=np.uint8)
         self.shown_bounds = np.cumsum([0, *map(len, shown)])
+        self.codes = WordCodes(self.encode_words)
         self.starts_word = np.array([p.startswith(WORD_MARK) for p in pieces])
 
     def best_pieces(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +133,10 @@ class PieceModel:
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
-    def encode_words(self, text: bytes, word_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words that lie end to end in ``text``, and where each word's ids start."""
-        codes = np.frombuffer(text.decode().encode("utf-32-le"), dtype=np.uint32)
-        heads = (np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80
+    def encode_words(self, data: np.ndarray, word_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words that lie end to end in ``data``, and where each word's ids start."""
+        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
+        heads = (data & 0xC0) != 0x80
         word = np.repeat(np.arange(len(word_bounds) - 1), np.diff(word_bounds))[heads]
         symbols, word = self.merge(self.symbol_of[codes], word)
         bounds = np.searchsorted(word, np.arange(len(word_bounds)))
@@ -162,11 +163,7 @@ class PieceModel:
         shift[filled + 1] = 1
         spaced = FlatText(data, texts.bounds + np.cumsum(shift))
         words = spaced.spaced_words(SPACE)
-        if not len(words):
-            return np.empty(0, dtype=np.int32), np.zeros(len(texts.bounds), dtype=np.int64)
-        distinct, span_bounds, which = words.distinct()
-        ids, id_bounds = self.encode_words(distinct.tobytes(), span_bounds)
-        ids, word_starts = join_pieces(which, ids, id_bounds)
+        ids, word_starts = self.codes.of(words)
         return ids, word_starts[words.bounds]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.flat_text import WHITE_SPACE, FlatText, join_pieces, slices
+from tidewater.llm.flat_text import WHITE_SPACE, FlatText, WordCodes, join_pieces, slices
 from tidewater.session import new_work_dir
 from tidewater.sources import read_table
 
@@ -58,6 +58,7 @@ class ByteTokenizer:
         self.model = tokenizers.Tokenizer.from_file(path)
         # One character of a token stands for one byte of text.
         self.sizes = np.array([len(self.model.id_to_token(i) or "") for i in range(self.model.get_vocab_size())])
+        self.codes = WordCodes(self._encode_words)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.int64)
@@ -70,24 +71,23 @@ class ByteTokenizer:
                               for a, b in zip(texts.bounds[:-1], texts.bounds[1:])])
             return np.concatenate(each), np.cumsum([0, *map(len, each)])
         words = texts.spaced_words()
-        if not len(words):
-            return np.empty(0, dtype=np.int64), np.zeros(len(texts) + 1, dtype=np.int64)
-        data, bounds, which = words.distinct()
+        ids, word_starts = self.codes.of(words)
+        return ids, word_starts[words.bounds]
+
+    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Words that start with white space and end without it encode alike end to end.
         joined = WHITE_SPACE[data[bounds[:-1]]] & ~WHITE_SPACE[data[bounds[1:] - 1]]
         order = np.concatenate([np.flatnonzero(~joined), np.flatnonzero(joined)])
-        place = np.empty(len(order), dtype=np.int64)
-        place[order] = np.arange(len(order))
         spans = np.stack([bounds[:-1][order], bounds[1:][order]], axis=1).ravel()
         data, bounds = join_pieces(np.arange(len(order)) * 2, data, spans)
         alone = int((~joined).sum())
         cuts = np.unique(np.concatenate([np.arange(alone + 1), np.arange(alone, len(order), 4096), [len(order)]]))
         ids = np.concatenate(self._ids([data[a:b].tobytes().decode()
                                         for a, b in zip(bounds[cuts[:-1]], bounds[cuts[1:]])]))
-        id_ends = np.cumsum(self.sizes[ids])
-        id_bounds = np.append(0, np.searchsorted(id_ends, bounds[1:]) + 1)
-        ids, word_starts = join_pieces(place[which], ids, id_bounds)
-        return ids, word_starts[words.bounds]
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), bounds[1:]) + 1
+        spans = np.empty((len(order), 2), dtype=np.int64)
+        spans[order] = np.stack([np.append(0, ends[:-1]), ends], axis=1)
+        return join_pieces(np.arange(len(order)) * 2, ids, spans.ravel())
 
 
 @functools.lru_cache(maxsize=2)
