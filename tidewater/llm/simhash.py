@@ -3,12 +3,13 @@
 Each text gets a 64-bit fingerprint that changes little when the text does.
 Fingerprints within a few bits are linked, and linked documents form groups.
 
-The search is exact. A tree of vantage points, grown from a bounded sample,
-splits the space by Hamming distance: inside a vantage point's radius or
-outside it. By the triangle inequality two close fingerprints can only part at
-a radius if both lie near it, so fingerprints in that band go to both sides.
-Each resulting shard is searched in its own task with a tree of its own, which
-returns one link per member of a group rather than all pairs.
+The search is exact. Two fingerprints within ``b`` bits agree on at least one
+of ``b + 1`` blocks of bits, so each fingerprint joins one shard per block, for
+its value there. A shard is searched in a task of its own with a vantage-point
+tree: a vantage point splits it by Hamming distance, inside a radius or outside.
+By the triangle inequality close fingerprints part at a radius only near it, so
+those in that band go to both sides. The search returns one link per member of
+a group rather than all pairs.
 
 A null or empty text has fingerprint zero and links like any other. A row
 without id gets the group of its fingerprint.
@@ -16,8 +17,6 @@ without id gets the group of its fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,7 +30,6 @@ from tidewater.sources import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-SAMPLE_ROWS = 20_000
 SHARD_ROWS = 20_000
 COMPARE_AT_ONCE = 1_024
 HASH_SEED = 42
@@ -89,37 +87,6 @@ def vantage_split(prints: np.ndarray, reach: int) -> tuple[np.uint64, int] | Non
     return chosen
 
 
-def grow_tree(sample: np.ndarray, leaf_rows: int, reach: int) -> list[tuple]:
-    """Nodes ``(vantage, radius, inside, outside)``; a leaf is ``None``. The root comes first."""
-    nodes: list = [None]
-    work = [(0, sample)]
-    while work:
-        at, prints = work.pop()
-        if len(prints) <= leaf_rows or (split := vantage_split(prints, reach)) is None:
-            continue
-        vantage, radius = split
-        far = distance(prints, vantage)
-        nodes[at] = (vantage, radius, len(nodes), len(nodes) + 1)
-        work += [(len(nodes), prints[far <= radius + reach]), (len(nodes) + 1, prints[far > radius])]
-        nodes += [None, None]
-    return nodes
-
-
-def route(prints: np.ndarray, nodes: list[tuple], reach: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The leaves that each fingerprint belongs to; any two within ``reach`` share one."""
-    work = [(0, prints)]
-    while work:
-        at, some = work.pop()
-        if not len(some):
-            continue
-        if nodes[at] is None:
-            yield at, some
-            continue
-        vantage, radius, inside, outside = nodes[at]
-        far = distance(some, vantage)
-        work += [(inside, some[far <= radius + reach]), (outside, some[far > radius])]
-
-
 def _link_block(left: np.ndarray, right: np.ndarray, label: np.ndarray, at_left: np.ndarray,
                 at_right: np.ndarray, reach: int) -> None:
     """Join the groups of close members of two blocks; ``label`` maps members to group heads."""
@@ -157,24 +124,16 @@ def link_close(prints: np.ndarray, reach: int) -> np.ndarray:
     return label
 
 
-def close_links(prints: DataFrame, max_bits: int = MAX_BITS, sample_rows: int = SAMPLE_ROWS,
-                shard_rows: int = SHARD_ROWS) -> DataFrame:
+def close_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links ``(node, to)`` that join all fingerprints within ``max_bits`` of each other.
 
-    ``prints`` holds distinct longs in the column ``fingerprint``. The tree is
-    grown from ``sample_rows`` of them; every fingerprint is searched.
+    ``prints`` holds distinct longs in the column ``fingerprint``. Blocks are
+    compared on as many bits as shards of about ``shard_rows`` rows need.
     """
-    total = prints.count()
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(sample_rows).toArrow()
-    sample = sample["fingerprint"].to_numpy().view(np.uint64)
-    nodes = grow_tree(sample, max(16, len(sample) * shard_rows // max(total, 1)), max_bits)
-
-    def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for leaf, some in route(batch.column(0).to_numpy().view(np.uint64), nodes, max_bits):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(some), leaf)), pa.array(some.view(np.int64))],
-                    names=["shard", "fingerprint"])
+    width = 64 // (max_bits + 1)
+    bits = min(width, max(0, (prints.count() // shard_rows).bit_length()))
+    value = f"(shiftrightunsigned(fingerprint, block * {width}) & {(1 << bits) - 1})"
+    shards = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(max_bits))).alias("block"))
 
     def search(shard: pa.Table) -> pa.Table:
         some = np.sort(shard["fingerprint"].to_numpy())
@@ -182,7 +141,7 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, sample_rows: int =
         linked = head != some
         return pa.table({"node": some[linked], "to": head[linked]})
 
-    return (prints.mapInArrow(to_shards, "shard long, fingerprint long")
+    return (shards.select("fingerprint", F.expr(f"block * {1 << bits} + {value}").alias("shard"))
             .groupBy("shard").applyInArrow(search, "node long, to long"))
 
 
