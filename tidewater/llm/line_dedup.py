@@ -45,12 +45,14 @@ def _windows(docs: DataFrame, min_lines: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``(doc_id, stamp, repeated)``: numbers of the lines that go, from zero, per document."""
     windows = _windows(docs, min_lines)
-    shared = windows.groupBy("fingerprint").count().filter("count > 1").select("fingerprint")
+    # Stored, so that the joins are plain ones that Spark can split where a line is frequent.
+    shared = stored(windows.groupBy("fingerprint").count().filter("count > 1").select("fingerprint"),
+                    "repeated-fingerprints")
     matched = stored(windows.join(shared, "fingerprint").drop("fingerprint"), "shared-lines")
     place = "struct(doc_id, stamp, first)"
-    earliest = (matched.groupBy("content").agg(F.expr(f"min({place})").alias("origin"),
-                                               F.expr(f"max({place})").alias("latest"))
-                .filter("latest > origin").drop("latest"))
+    earliest = stored(matched.groupBy("content").agg(F.expr(f"min({place})").alias("origin"),
+                                                     F.expr(f"max({place})").alias("latest"))
+                      .filter("latest > origin").drop("latest"), "first-lines")
     later = matched.join(earliest, "content").filter(f"{place} > origin")
     return (later.select("doc_id", "stamp", F.explode(F.sequence("first", "last")).alias("line"))
             .groupBy("doc_id", "stamp").agg(F.collect_set("line").alias("repeated")))

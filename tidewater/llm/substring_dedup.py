@@ -109,9 +109,14 @@ def _run_arrays(runs: pa.Array, first: int, count: int) -> tuple[np.ndarray, np.
 
 
 def _later(found: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``found`` whose ``keys`` also occur at an earlier place."""
+    """The rows of ``found`` whose ``keys`` also occur at an earlier place.
+
+    The first places are stored: a join of two plain inputs is one that Spark
+    can split where a key is frequent.
+    """
     earliest = found.groupBy(*keys).agg(F.expr(f"min({_PLACE}) AS first"), F.expr(f"max({_PLACE}) AS last"))
-    return found.join(earliest.filter("last > first").drop("last"), keys).filter(f"{_PLACE} > first")
+    earliest = stored(earliest.filter("last > first").drop("last"), "first-places")
+    return found.join(earliest, keys).filter(f"{_PLACE} > first")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -122,12 +127,12 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", F.hash("text").alias("stamp"), "text")
     seeds = _seeds(docs, min_words)
-    shared = seeds.groupBy("anchor").count().filter("count > 1").select("anchor")
+    shared = stored(seeds.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-anchors")
     matched = stored(seeds.join(shared, "anchor"), "shared-anchors")
     whole = _later(matched, ["anchor", "stretch"])
 
     different = matched.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "at", "windows")).alias("first"))
-    several = different.groupBy("anchor").count().filter("count > 1").select("anchor")
+    several = stored(different.groupBy("anchor").count().filter("count > 1").select("anchor"), "edge-anchors")
     edges = _by_document(different.join(several, "anchor").select("first.*"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
