@@ -19,9 +19,9 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,30 +178,43 @@ def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataF
     return df.join(other, [df[k].eqNullSafe(other[f"__k_{k}"]) for k in keys], "left_semi")
 
 
-def new_registry_rows(stage_batch: DataFrame, registry: DataFrame, as_of: datetime,
-                      source: str = SOURCE, file_name: str = FILE_NAME) -> DataFrame:
-    """One new load per business date not yet registered for (source, file_name).
+def new_registry_rows(staged_days: list[date], registry: list[Row], as_of: datetime,
+                      source: str = SOURCE, file_name: str = FILE_NAME) -> list[tuple]:
+    """One new load per staged business date not yet registered for (source, file_name).
 
-    Ids continue from the registry's largest id in business-date order. The
-    numbering window runs over distinct business dates only (one per
-    delivery), never over quote rows.
+    Ids continue from the registry's largest id in business-date order.
     """
-    known = registry.where((F.col("source") == source) & (F.col("file_name") == file_name))
-    dates = _null_safe_anti(stage_batch.select("business_dt").distinct(), known, ["business_dt"])
-    start = registry.select(F.coalesce(F.max("file_id"), F.lit(0)).cast("bigint")).scalar()
-    return dates.select(
-        (start + F.row_number().over(Window.orderBy("business_dt"))).cast("bigint").alias("file_id"),
-        F.lit(source).alias("source"), F.lit(file_name).alias("file_name"), "business_dt",
-        F.lit(as_of).cast("timestamp").alias("load_ts"))
+    known = {r["business_dt"] for r in registry if (r["source"], r["file_name"]) == (source, file_name)}
+    last = max((r["file_id"] for r in registry), default=0)
+    return [(last + i, source, file_name, day, as_of)
+            for i, day in enumerate(sorted(set(staged_days) - known), start=1)]
 
 
-def tag_with_loads(stage_batch: DataFrame, registry: DataFrame,
-                   source: str = SOURCE, file_name: str = FILE_NAME) -> DataFrame:
+def newest_loads(registry: list[Row], days: list[date],
+                 source: str = SOURCE, file_name: str = FILE_NAME) -> list[tuple]:
+    """``(file_id, load_ts, business_dt)`` of the newest load of each of ``days``."""
+    newest = {}
+    for load in sorted(registry, key=lambda r: r["file_id"]):
+        if load["business_dt"] in days and (load["source"], load["file_name"]) == (source, file_name):
+            newest[load["business_dt"]] = (load["file_id"], load["load_ts"], load["business_dt"])
+    return list(newest.values())
+
+
+def _rows_of_values(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows as literals of the plan, without a Python worker to read them."""
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def tag_with_loads(stage_batch: DataFrame, loads: list[tuple]) -> DataFrame:
     """Stage rows with the ``file_id`` and ``load_ts`` of their business date's load."""
-    loads = registry.where((F.col("source") == source) & (F.col("file_name") == file_name)
-                           ).select("file_id", "load_ts", "business_dt")
-    # The registry holds one row per registered business date: bounded, so broadcast.
-    return stage_batch.join(F.broadcast(loads), "business_dt")
+    # One row per business date, so bounded by the calendar.
+    schema = T.StructType([REGISTRY[name] for name in ("file_id", "load_ts", "business_dt")])
+    if not loads:
+        return stage_batch.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[:2]])
+    table = _rows_of_values(stage_batch.sparkSession, loads, schema)
+    return stage_batch.join(F.broadcast(table), "business_dt")
 
 
 def ods_rows(tagged: DataFrame) -> DataFrame:
@@ -352,12 +365,6 @@ class Warehouse:
         schema = self.PUBLIC.get(table, self.TABLES[table][0])
         return self.spark.table(self.name(table)).select(*[f.name for f in schema.fields])
 
-    def satellite_months(self, months: DataFrame) -> DataFrame:
-        """Stored satellite rows of the given ``dt_month`` values only (partition-pruned)."""
-        stored = self.spark.table(self.name("satellite"))
-        return stored.join(F.broadcast(months), "dt_month", "left_semi").select(
-            *[f.name for f in SATELLITE.fields])
-
     def append(self, table: str, rows: DataFrame) -> None:
         """Append by column name (partition columns go last, as the table stores them).
 
@@ -377,45 +384,42 @@ class Warehouse:
     def load_delivery(self, raw: DataFrame, as_of: datetime,
                       date_format: str = QUOTE_DATE_FORMAT,
                       loads: tuple[str, ...] = ("registry", "ods", "hub", "satellite"),
-                      converted: DataFrame | None = None) -> None:
+                      converted: DataFrame | None = None, days: list[date] | None = None) -> None:
         """Stage one delivery (or many) and run the registry, ODS, hub and satellite loads.
 
         Every step only appends what is not stored yet, so rerunning a delivery
-        adds no rows. The stage takes a business date once: a re-sent
-        delivery of an already staged date stages nothing. ``loads`` picks the
-        loads after the stage (the registry runs whenever a later one does).
-        ``converted`` may carry ``raw`` already passed through ``convert_quotes``.
+        adds no rows, and a second file for a staged date adds the rows that
+        the first one lacked. ``loads`` picks the loads after the stage (the
+        registry runs whenever a later one does). ``converted`` may carry
+        ``raw`` already passed through ``convert_quotes``, and ``days`` its dates.
+
+        Dates and load ids are read as values, at most one per calendar day, so
+        every lookup names the partitions it needs.
         """
-        good, bad = split_converted(converted if converted is not None
-                                    else convert_quotes(land_as_text(raw), date_format))
-        # Distinct calendar dates: at most one row per day, safe to broadcast.
-        # Every lookup below is restricted to these dates, so only their
-        # partitions of the stored tables are listed and read.
-        dates = raw.select(F.col("delivery_date").alias("business_dt")).distinct()
-        staged_dates = (self.table("stage").join(F.broadcast(dates), "business_dt", "left_semi")
-                        .select("business_dt").distinct())
-        rejected_dates = (self.table("stage_rejects")
-                          .join(F.broadcast(dates.select(F.col("business_dt").alias("delivery_date"))),
-                                "delivery_date", "left_semi")
-                          .select("delivery_date").distinct())
-        first_wave = [
-            ("stage", good.join(staged_dates, "business_dt", "left_anti")),
-            ("stage_rejects", bad.join(rejected_dates, "delivery_date", "left_anti"))]
-        if loads:
-            # Dates with staged rows once this stage step commits: those already
-            # staged plus those staged now. Known before the stage write, so the
-            # registry is written in the same wave, still before anything reads it.
-            staged_after = staged_dates.unionByName(good.select("business_dt")).distinct()
-            first_wave.append(("registry", new_registry_rows(
-                staged_after, self.table("registry"), as_of, self.source, self.file_name)))
-        self._append_all(first_wave)
+        own = converted is None
+        if own:  # both the stage and the rejects read it
+            converted = convert_quotes(land_as_text(raw), date_format).persist()
+        days = days or [r[0] for r in converted.select("business_dt").distinct().collect()]
+        good, bad = split_converted(converted)
+        self._append_all([
+            ("stage", good.exceptAll(self.table("stage").where(F.col("business_dt").isin(days)))),
+            ("stage_rejects", bad.exceptAll(
+                self.table("stage_rejects").where(F.col("delivery_date").isin(days))))])
+        if own:
+            converted.unpersist()
         if not loads:
             return
-        batch = self.table("stage").join(F.broadcast(dates), "business_dt", "left_semi")
-        tagged = tag_with_loads(batch, self.table("registry"), self.source, self.file_name)
+        batch = self.table("stage").where(F.col("business_dt").isin(days))
+        staged = batch.groupBy("business_dt").agg(F.collect_set(F.trunc("dt", "month")).alias("months")).collect()
+        registry = self.table("registry").collect()
+        fresh = new_registry_rows([r["business_dt"] for r in staged], registry, as_of, self.source, self.file_name)
+        if fresh:
+            self.append("registry", _rows_of_values(self.spark, fresh, REGISTRY))
+            registry += [Row(**dict(zip(REGISTRY.names, row))) for row in fresh]
+        tagged = tag_with_loads(batch, newest_loads(registry, days, self.source, self.file_name))
         pending = []
         if "ods" in loads:
-            existing = self.table("ods").join(F.broadcast(dates), "business_dt", "left_semi")
+            existing = self.table("ods").where(F.col("business_dt").isin(days))
             pending.append(("ods", _null_safe_anti(ods_rows(tagged), existing,
                                                    ["file_id", "business_dt", "dt", "cur_id"])))
         if "hub" in loads:
@@ -423,10 +427,10 @@ class Warehouse:
                                                    ["hk_cur_id"])))
         if "satellite" in loads:
             # A version's hashdiff covers its day, so stored versions that can
-            # match lie in the months this delivery quotes (a calendar-bounded
-            # set, broadcast); only those partitions are read.
-            months = batch.select(F.trunc("dt", "month").alias("dt_month")).distinct()
-            stored = self.satellite_months(months)
+            # match lie in the months this delivery quotes.
+            months = sorted({month for r in staged for month in r["months"]})
+            stored = self.spark.table(self.name("satellite")).where(F.col("dt_month").isin(months)).select(
+                *SATELLITE.names)
             if self.satellite_compare == "latest":
                 sat_new = satellite_latest_rows(tagged, stored)
             else:
@@ -466,9 +470,9 @@ def delivery_clock(raw: DataFrame) -> datetime:
     """Default load time of a batch: midnight (UTC) of its latest delivery date.
 
     Stamping loads by their data instead of the wall clock makes a rerun of
-    the same input produce the same tables.
+    the same input produce the same tables. Without rows it is the epoch.
     """
-    day = raw.agg(F.max("delivery_date")).first()[0]
+    day = raw.agg(F.max("delivery_date")).first()[0] or date(1970, 1, 1)
     return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
 
 
@@ -587,34 +591,28 @@ def replay_deliveries(raw: DataFrame, root: str, runs_per_delivery: int = 2,
 
     Each delivery runs with ``as_of`` at its own midnight (UTC). The loop is
     over deliveries (one per week); all row work inside it runs on Spark, in
-    the session of ``raw``. While it runs, that session's shuffle width is
-    sized from each delivery's row count (``rows_per_partition``), so a small
-    weekly delivery is not spread over hundreds of near-empty tasks; the
-    previous settings are restored afterwards.
+    the session of ``raw``. While it runs, that session's shuffle width follows
+    the largest delivery (``rows_per_partition``), so a small weekly delivery is
+    not spread over hundreds of near-empty tasks.
     """
     session = raw.sparkSession
     wh = Warehouse(session, root)
     wh.create_tables()
     sizes = {r[0]: r[1] for r in raw.groupBy("delivery_date").count().collect()}
-    saved = {k: session.conf.get(k) for k in
-             ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
-    default_width = int(saved["spark.sql.shuffle.partitions"])
-    converted = convert_quotes(land_as_text(raw), date_format)
+    width = session.conf.get("spark.sql.shuffle.partitions")
+    session.conf.set("spark.sql.shuffle.partitions",
+                     str(min(int(width), 1 + max(sizes.values(), default=0) // rows_per_partition)))
+    converted = convert_quotes(land_as_text(raw), date_format).persist()
     try:
         for day in sorted(sizes):
-            width = max(1, min(default_width, -(-sizes[day] // rows_per_partition)))
-            session.conf.set("spark.sql.shuffle.partitions", str(width))
-            session.conf.set("spark.sql.adaptive.enabled",
-                             saved["spark.sql.adaptive.enabled"] if width > 1 else "false")
-            day_rows = raw.where(F.col("delivery_date") == F.lit(day))
-            day_converted = converted.where(F.col("delivery_date") == F.lit(day))
+            day_rows = converted.where(F.col("business_dt") == F.lit(day))
             as_of = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
             for _ in range(runs_per_delivery):
-                wh.load_delivery(day_rows, as_of, converted=day_converted)
+                wh.load_delivery(raw, as_of, converted=day_rows, days=[day])
     finally:
         wh.close()
-        for key, value in saved.items():
-            session.conf.set(key, value)
+        converted.unpersist()
+        session.conf.set("spark.sql.shuffle.partitions", width)
     return wh
 
 
