@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.casting import decimal_or_null, is_plain_decimal, parse_date
 from tidewater.functions.hashing import hash_diff, hash_key
-from tidewater.functions.json_text import digits_to_long, json_keys
+from tidewater.functions.json_text import digits_to_long, with_json_object
 from tidewater.functions.text import digits_only, label_prefix
 from tidewater.functions.time import floor_time, from_epoch
 
@@ -48,10 +48,18 @@ def test_dates_times_and_json(spark):
     assert _one(spark, lambda c: parse_date(c, "MMM d, yyyy"), "2017-09-22") is None
     assert _one(spark, digits_to_long, "1709510938") == 1709510938
     assert _one(spark, digits_to_long, "17.5") is None
-    assert _one(spark, json_keys, '{"a": 1, "Events": []}') == ["a", "Events"]
-    assert _one(spark, json_keys, '{"a": 1') is None
-    assert _one(spark, json_keys, "[1, 2]") is None
+    assert _one(spark, lambda c: from_epoch(c), "99999999999999999") is None
     ts = _one(spark, lambda c: from_epoch(c), "60")
     assert ts.minute == 1
     floored = spark.createDataFrame([(ts,)], "v timestamp").select(floor_time(F.col("v"), 5)).first()[0]
     assert floored == ts
+
+
+def test_one_whole_json_object(spark):
+    # Made-up texts: whole objects, and objects with something before, behind or missing.
+    good = ['{"a": 1}', ' {"a": {"b": []}}\n', "{}"]
+    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}, 0] [', "[1, 2]", "5", "", None,
+           '{"a": 1, "a": 2}']
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    kept = with_json_object(rows, "text").where("doc IS NOT NULL").select("text").collect()
+    assert sorted(r.text for r in kept) == sorted(good)

@@ -77,9 +77,10 @@ def test_jdbc_round_trip_with_parallel_ranges_and_exactly_once(spark):
     assert back.where(F.col("id") <= 10).count() == 10
     assert sorted(r.id for r in back.collect()) == list(range(1, 101))
     batch = spark.createDataFrame([("edit", 3)], "type string, n bigint")
-    assert append_batch_once(batch, 7, url, "COUNTS") is True
-    assert append_batch_once(batch, 7, url, "COUNTS") is False
-    assert scan_jdbc(spark, url, "COUNTS").count() == 1
+    assert append_batch_once(batch, 7, url, "COUNTS", "first") is True
+    assert append_batch_once(batch, 7, url, "COUNTS", "first") is False
+    assert append_batch_once(batch, 7, url, "COUNTS", "second") is True
+    assert scan_jdbc(spark, url, "COUNTS").count() == 2
 
 
 def test_bucketed_tables_join_without_shuffle(spark, scratch_dir):

@@ -14,7 +14,7 @@ from tidewater.operators.edit_events import human_events, parse_events
 from tidewater.plans import crime_profile as cp
 from tidewater.plans import edit_activity as ea
 from tidewater.plans import warehouse as wh
-from tidewater.schemas import EDIT_EVENT_FIELDS, EDIT_EVENT_RAW
+from tidewater.schemas import EDIT_EVENT, EDIT_EVENT_FIELDS
 from tidewater.streaming import edit_streams as es
 
 
@@ -48,9 +48,8 @@ def test_republish_round_trips_to_feed(spark, request, data):
     messages = ea.load_edit_messages(spark, request.getfixturevalue(data))
     published = ea.republish_events(messages)
     assert published.where(F.col("key").isNotNull()).count() == 0
-    back = published.select(F.from_json("value", EDIT_EVENT_RAW).alias("e"))
-    from tidewater.operators.edit_events import event_columns
-    again = back.select(*event_columns(F.col("e")))
+    back = published.select(F.from_json("value", EDIT_EVENT).alias("e"))
+    again = back.select("e.*")
     original = parse_events(messages).where(F.col("kind") == "event").select(*EDIT_EVENT_FIELDS)
     assert again.exceptAll(original).count() == 0
     assert original.exceptAll(again).count() == 0

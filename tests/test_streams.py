@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tidewater.plans import change_capture as cc
 from tidewater.plans import edit_activity as ea
 from tidewater.schemas import MESSAGES
+from tidewater.sinks.jdbc import stream_rows
 from tidewater.sinks.streams import run_to_completion, sink_stream_table
 from tidewater.sources.messages import stream_messages
 from tidewater.streaming import customer_changes as sc
 from tidewater.streaming import edit_streams as es
+from tidewater.streaming.versioned import VersionedTable
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -81,32 +83,61 @@ def test_upsert_stream_in_batches_with_replay_matches_bulk_apply(spark, sf001, s
     expected = cc.current_rows(cc.apply_changes(cc.load_customers(spark, sf001), messages))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    versions = spark.read.parquet(os.path.join(scratch_dir, "state")).select("version").distinct().count()
-    assert versions >= 5
+    commits = spark.read.parquet(os.path.join(scratch_dir, "state", "commits"))
+    last = commits.select(F.max("version")).first()[0]
+    assert last >= 5
     # Re-running the last batch writes the same state again.
-    last = spark.read.parquet(os.path.join(scratch_dir, "state")).select(F.max("version")).first()[0]
     state.upsert_batch(spark.read.parquet(os.path.join(landing, "file5")), last - 1)
     assert sc.current_rows(state.latest()).exceptAll(expected).count() == 0
 
 
-def test_rolling_counts_fed_file_by_file_match_recount(spark, sf001, scratch_dir):
-    messages = ea.load_edit_messages(spark, sf001)
+def test_unfinished_version_is_not_read(spark, scratch_dir):
+    table = VersionedTable(spark, scratch_dir)
+    assert table.read() is None
+    table.write(spark.range(3), 0)
+    table.write(spark.range(10), 1)
+    # A later run that broke off before its commit.
+    spark.range(2).write.parquet(os.path.join(scratch_dir, "versions", "2-ffff"))
+    assert table.read().count() == 10
+    assert table.read(before=1).count() == 3
+
+
+def test_rolling_counts_with_partitions_read_in_turn_match_recount(spark, sf001, scratch_dir):
+    # Each topic partition is landed as a file of its own, so all but the first come late.
+    messages = ea.load_edit_messages(spark, sf001).withColumn("partition", F.expr("cast(offset % 3 as int)"))
     landing = os.path.join(scratch_dir, "edits")
-    w = Window.orderBy("timestamp", "partition", "offset")
-    parts = messages.withColumn("part", F.ntile(3).over(w))
-    for i in range(1, 4):
-        parts.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(
-            os.path.join(landing, f"file{i}"))
-    url = "jdbc:derby:memory:tidewater_rolling_test;create=true"
-    checkpoint = os.path.join(scratch_dir, "ck")
-    for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
-        stream = stream_messages(spark, landing, max_files_per_trigger=1)
-        run_to_completion(es.rolling_counts_to_jdbc(stream, url, "ROLLING", checkpoint))
-    stored = (spark.read.format("jdbc").option("url", url).option("dbtable", "ROLLING").load()
-              .select("type", "count", "load_dttm"))
+    for i in range(3):
+        messages.where(F.col("partition") == i).coalesce(1).write.parquet(os.path.join(landing, f"file{i}"))
+    url, week = "jdbc:derby:memory:tidewater_rolling_test;create=true", 8 * 86400
     expected = ea.rolling_type_counts_batch(messages)
-    assert stored.count() == expected.count()
-    assert stored.exceptAll(expected).count() == 0
+    for name in ("first", "second"):  # two streams into one table
+        for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
+            counts = es.RollingCounts(spark, os.path.join(scratch_dir, name), url, "ROLLING", delay_s=week)
+            stream = stream_messages(spark, landing, max_files_per_trigger=1)
+            run_to_completion(es.run_rolling_counts(stream, counts, os.path.join(scratch_dir, f"{name}-checkpoint")))
+            counts.close()
+        stored = (stream_rows(spark, url, "ROLLING", os.path.join(scratch_dir, name))
+                  .select("type", "count", "load_dttm"))
+        assert stored.count() == expected.count()
+        assert stored.exceptAll(expected).count() == 0
+
+
+def test_rolling_counts_append_closed_windows_while_running(spark, scratch_dir):
+    url = "jdbc:derby:memory:tidewater_rolling_steps;create=true"
+    counts = es.RollingCounts(spark, os.path.join(scratch_dir, "counts"), url, "ROLLING", delay_s=60)
+    batches = [[_edit(0, 10)], [_edit(1, 13), _edit(2, 10)], [_edit(3, 30)]]
+    stored = []
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, MESSAGES)
+        for _ in range(2):  # a replay adds nothing
+            counts.add_batch(batch, number)
+        stored.append(stream_rows(spark, url, "ROLLING", counts.stream).count())
+    counts.close()
+    everything = spark.createDataFrame([r for rows in batches for r in rows], MESSAGES)
+    got = stream_rows(spark, url, "ROLLING", counts.stream).select("type", "count", "load_dttm")
+    assert stored[0] == 0 < stored[1] < stored[2]
+    assert sorted(map(tuple, ea.rolling_type_counts_batch(everything).where("load_dttm > '1970-01-01 00:12:00'")
+                      .collect())) == sorted(tuple(r) for r in got.where("load_dttm > '1970-01-01 00:12:00'").collect())
 
 
 def test_inferred_batch_guard_yields_no_rows(spark, scratch_dir):

@@ -29,13 +29,15 @@ def test_strict_member_types(spark):
         ("f", 7, '{"country":5}'),
         ("f", 8, "[1]"),
         ("f", 9, '{"price":null,"extra":{"a":1}}'),
+        ("f", 11, '{"id":1} x'),
+        ("f", 12, '{"points":3000000000}'),
         ("f", 10, '{"title":"caf\\u00e9 \\"x\\""}'),
     ], "file_name string, line_no long, line string")
     parsed = wr.parse_reviews(lines)
     accepted = {r.line_no for r in wr.accepted_records(parsed).collect()}
     rejected = {r.line_no for r in wr.rejected_lines(parsed).collect()}
     assert accepted == {1, 2, 9, 10}
-    assert rejected == {3, 4, 5, 6, 7, 8}
+    assert rejected == {3, 4, 5, 6, 7, 8, 11, 12}
     blocks = {r.line_no: r.block for r in wr.record_blocks(wr.accepted_records(parsed)).collect()}
     assert blocks[2] == ("========Bottle=========\nID : 2\nCOUNTRY : \nPOINTS : 90\nPRICE : 0.13\n"
                          "TITLE : Beta: {Reserve}\nVARIETY : \nWINERY : \n")

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tidewater.functions.json_text import digits_to_long, json_keys
+from tidewater.functions.json_text import digits_to_long, json_member, json_type, with_json_object
 from tidewater.functions.time import from_epoch
-from tidewater.schemas import EDIT_EVENT_BATCH, EDIT_EVENT_FIELDS, EDIT_EVENT_RAW
+from tidewater.schemas import EDIT_EVENT
 
 WATERMARK_DELAY = "10 minutes"
 WINDOW_SIZE = "10 minutes"
@@ -25,29 +26,25 @@ EXCLUDED_TYPES = ["142"]
 
 
 def decode_value(messages: DataFrame) -> DataFrame:
-    """Adds ``raw`` (the value as UTF-8 text) and ``kind`` (see module doc)."""
-    raw = F.col("value").cast("string")
-    keys = json_keys(raw)
+    """Adds ``raw`` (the value as UTF-8 text), ``doc`` (its JSON object) and ``kind`` (see module doc)."""
+    decoded = with_json_object(messages.withColumn("raw", F.col("value").cast("string")), "raw")
     kind = (F.when(F.col("value").isNull(), F.lit("null_value"))
-            .when(keys.isNull(), F.lit("malformed"))
-            .when(F.array_contains(keys, "Events"), F.lit("wrapped"))
+            .when(F.col("doc").isNull(), F.lit("malformed"))
+            .when(json_type(F.col("doc"), "$.Events").isNotNull(), F.lit("wrapped"))
             .otherwise(F.lit("event")))
-    return messages.withColumn("raw", raw).withColumn("kind", kind)
+    return decoded.withColumn("kind", kind)
 
 
 def event_columns(event: Column) -> list[Column]:
-    """The eighteen typed event fields of a parsed event struct.
+    """The eighteen typed event fields of a JSON event.
 
-    ``timestamp`` becomes epoch seconds (bigint) when it is a number or a
-    quoted string of digits, else NULL.
+    ``timestamp`` becomes epoch seconds when it is an integer or a quoted
+    string of digits, else NULL.
     """
-    cols = []
-    for name in EDIT_EVENT_FIELDS:
-        if name == "timestamp":
-            cols.append(digits_to_long(event["timestamp"]).alias("timestamp"))
-        else:
-            cols.append(event[name].alias(name))
-    return cols
+    fields = {f.name: json_member(event, f"$.{f.name}", f.dataType) for f in EDIT_EVENT}
+    quoted = digits_to_long(json_member(event, "$.timestamp", StringType()))
+    fields["timestamp"] = F.coalesce(fields["timestamp"], quoted)
+    return [value.alias(name) for name, value in fields.items()]
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
@@ -57,12 +54,10 @@ def parse_events(messages: DataFrame) -> DataFrame:
     members are ignored. Message columns are kept next to the fields under
     ``msg_`` names.
     """
-    decoded = decode_value(messages)
-    event = F.when(F.col("kind") == "event", F.from_json("raw", EDIT_EVENT_RAW))
-    return decoded.select(
+    return decode_value(messages).select(
         F.col("topic").alias("msg_topic"), F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"), F.col("timestamp").alias("msg_timestamp"),
-        "kind", "raw", *event_columns(event))
+        "kind", "raw", *event_columns(F.when(F.col("kind") == "event", F.col("doc"))))
 
 
 def human_events(messages: DataFrame) -> DataFrame:
@@ -83,8 +78,6 @@ def countable_types(events: DataFrame) -> DataFrame:
 
 def explode_batches(messages: DataFrame) -> DataFrame:
     """One row per element of a message's ``Events`` array, with its 0-based position."""
-    decoded = decode_value(messages).where(F.col("kind") == "wrapped")
-    parsed = decoded.select("topic", "partition", "offset",
-                            F.from_json("raw", EDIT_EVENT_BATCH)["Events"].alias("events"))
-    return parsed.select("topic", "partition", "offset",
-                         F.posexplode("events").alias("position", "event"))
+    events = F.try_variant_get("doc", "$.Events", "array<variant>")
+    return (decode_value(messages).where(F.col("kind") == "wrapped")
+            .select("topic", "partition", "offset", F.posexplode(events).alias("position", "event")))

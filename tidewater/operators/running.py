@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import cut_lineage
+
 
 def prior_max(df: DataFrame, value: str, order: list[str], group: list[str] | None = None,
               name: str = "prior_max", slices: int | None = None) -> DataFrame:
@@ -24,7 +26,8 @@ def prior_max(df: DataFrame, value: str, order: list[str], group: list[str] | No
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group + order
     positions = df.groupBy(*keys).agg(F.max(value).alias("__pos_max"))
-    sliced = positions.repartitionByRange(slices, *keys).withColumn("__slice", F.spark_partition_id())
+    # Stored, because both branches below must see the same slices.
+    sliced = cut_lineage(positions.repartitionByRange(slices, *keys).withColumn("__slice", F.spark_partition_id()))
     within = (Window.partitionBy("__slice", *group).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = sliced.withColumn("__local", F.max("__pos_max").over(within))

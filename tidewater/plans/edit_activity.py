@@ -8,7 +8,7 @@ continuously running counterparts live in ``tidewater.streaming.edit_streams``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import floor_time
@@ -69,28 +69,32 @@ def edit_late_event_drops(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("msg_offset").alias("offset"), "event_time", "watermark")
 
 
-def field_catalog(messages: DataFrame, work_dir: str) -> DataFrame:
-    """Top-level JSON members across all object values: inferred type and occurrences.
+def type_name(schema: Column) -> Column:
+    """A ``schema_of_variant`` text as Spark's short type name.
 
-    Occurrences come from the member names of each object. Types come from
-    Spark's JSON schema inference over every object value (a one-pass copy of
-    the values as JSON lines under ``work_dir``), so a member's type merges all
-    its occurrences: bigint with double gives double, other mixes give string.
+    Numbers with a fraction are ``double``; null alone and mixed types are ``string``.
     """
-    spark = messages.sparkSession
-    objects = decode_value(messages).where(F.col("kind").isin("event", "wrapped"))
-    occurrences = (objects.select(F.explode(F.array_distinct(F.json_object_keys("raw"))).alias("field"))
-                   .groupBy("field").agg(F.count(F.lit(1)).alias("occurrences")))
-    objects.select(F.regexp_replace("raw", "[\\r\\n]", " ")).write.mode("errorifexists").text(work_dir)
-    inferred = spark.read.json(work_dir).schema
-    types = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in inferred.fields],
-                                  "field string, data_type string")
-    return occurrences.join(F.broadcast(types), "field").select("field", "data_type", "occurrences")
+    names = [("BIGINT", "bigint"), ("BOOLEAN", "boolean"), (r"(DOUBLE|FLOAT|DECIMAL\([0-9,]+\))", "double"),
+             ("(STRING|VOID|VARIANT)", "string")]
+    for json_name, name in names:  # a type stands first, after a member's name or inside an array
+        schema = F.regexp_replace(schema, rf"(?<=^|: |ARRAY<){json_name}(?=$|,|>)", name)
+    schema = F.regexp_replace(schema, r"(?<=^|: |array<|ARRAY<)OBJECT<", "struct<")
+    schema = F.regexp_replace(schema, r"(?<=^|: |ARRAY<)ARRAY<", "array<")
+    return F.regexp_replace(F.regexp_replace(schema, "`([^`]*)`: ", "$1:"), "(?<=[:,]) ", "")
+
+
+def field_catalog(messages: DataFrame) -> DataFrame:
+    """Top-level members of all JSON objects: merged type and number of objects that hold them."""
+    members = decode_value(messages).where(F.col("doc").isNotNull()).select(
+        F.explode(F.try_variant_get("doc", "$", "map<string,variant>")).alias("field", "value"))
+    return (members.groupBy("field")
+            .agg(F.schema_of_variant_agg("value").alias("schema"), F.count(F.lit(1)).alias("occurrences"))
+            .select("field", type_name(F.col("schema")).alias("data_type"), "occurrences"))
 
 
 def edit_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog of top-level fields and inferred types, to spot schema drift."""
-    return field_catalog(load_edit_messages(spark, folder), new_work_dir(spark, "field_catalog"))
+    return field_catalog(load_edit_messages(spark, folder))
 
 
 def edit_event_batch_explode(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,14 +128,17 @@ def rolling_type_counts_batch(messages: DataFrame, size_s: int = ROLLING_SECONDS
     """
     events = countable_types(human_events(messages))
     panes = events.groupBy(floor_time(F.col("msg_timestamp"), slide_s).alias("pane"), "type").count()
-    steps = size_s // slide_s
-    ends = panes.select("type", "count", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("k"),
-                        "pane")
-    ends = ends.withColumn("load_dttm", F.timestamp_seconds(
-        F.unix_seconds("pane") + F.col("k") * slide_s))
     latest = events.select(F.max("msg_timestamp")).scalar()
+    return roll_panes(panes, size_s, slide_s).where(F.col("load_dttm") <= latest)
+
+
+def roll_panes(panes: DataFrame, size_s: int = ROLLING_SECONDS, slide_s: int = REFRESH_SECONDS) -> DataFrame:
+    """``(type, count, load_dttm)``: counts per ``pane`` summed into the windows that cover it."""
+    steps = F.explode(F.sequence(F.lit(1), F.lit(size_s // slide_s)))
+    ends = panes.select("type", "count", "pane", steps.alias("k")).withColumn(
+        "load_dttm", F.timestamp_seconds(F.unix_seconds("pane") + F.col("k") * slide_s))
     return (ends.groupBy("load_dttm", "type").agg(F.sum("count").alias("count"))
-            .where(F.col("load_dttm") <= latest).select("type", "count", "load_dttm"))
+            .select("type", "count", "load_dttm"))
 
 
 def republish_events(messages: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ _FIELD_SQL = {
     "server_script_path": _typed("$.server_script_path", "str"),
     "server_url": _typed("$.server_url", "str"),
     "timestamp": ("CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT') "
-                  "AND (j->>'$.timestamp')::BIGINT >= 0 THEN (j->>'$.timestamp')::BIGINT "
+                  "THEN (j->>'$.timestamp')::BIGINT "
                   "WHEN json_type(j, '$.timestamp') = 'VARCHAR' "
                   "AND regexp_full_match(j->>'$.timestamp', '[0-9]+') "
                   "THEN TRY_CAST(j->>'$.timestamp' AS BIGINT) END"),

@@ -9,25 +9,16 @@ aside with their file and line number; every line lands on exactly one side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import format_record
-from tidewater.schemas import WINE_LINES
+from tidewater.functions.json_text import json_member, json_type, with_json_object
+from tidewater.schemas import WINE_LINES, WINE_RECORD
 from tidewater.session import new_work_dir
 from tidewater.sources.files import read_table, scan_numbered_lines, spread
 
-# Member name -> (accepted JSON types as reported by schema_of_variant, Spark type).
-INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-MEMBERS = {
-    "id": (INTEGER_TYPES, "bigint"),
-    "country": (["STRING"], "string"),
-    "points": (INTEGER_TYPES, "int"),
-    "price": (INTEGER_TYPES + ["DOUBLE", "FLOAT", "DECIMAL"], "float"),
-    "title": (["STRING"], "string"),
-    "variety": (["STRING"], "string"),
-    "winery": (["STRING"], "string"),
-}
+MEMBERS = WINE_RECORD.names
 RECORD_COLUMNS = ["file_name", "line_no", *MEMBERS]
 BANNER = "========Bottle========="
 # Report lines: label, Java format, member.
@@ -40,26 +31,21 @@ def load_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "wine_review_lines", WINE_LINES))
 
 
-def _member_type(doc: Column, name: str) -> Column:
-    """JSON type of a member: NULL when absent, ``VOID`` when null."""
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant"))
-
-
 def parse_reviews(lines: DataFrame) -> DataFrame:
-    """Lines with ``accepted`` and the typed record members (NULL unless accepted)."""
-    doc = F.try_parse_json("line")
-    parsed = lines.select("file_name", "line_no", "line", doc.alias("doc"))
-    d = F.col("doc")
-    ok = F.col("doc").isNotNull() & F.schema_of_variant(d).startswith("OBJECT")
-    for name, (types, _) in MEMBERS.items():
-        t = _member_type(d, name)
-        base = F.regexp_extract(t, r"^([A-Z]+)", 1)
-        ok = ok & (t.isNull() | (t == "VOID") | base.isin(types))
-    ok = F.coalesce(ok, F.lit(False))
-    members = [F.when(F.col("accepted"), F.try_variant_get(d, f"$.{n}", spark_type)).alias(n)
-               for n, (_, spark_type) in MEMBERS.items()]
-    return parsed.withColumn("accepted", ok).select("file_name", "line_no", "line", "accepted",
-                                                    *members)
+    """Lines with ``accepted`` and the typed record members (NULL unless accepted).
+
+    A member is right when it is absent, null or readable as its declared type;
+    an integer beyond that type's range is not.
+    """
+    doc = F.col("doc")
+    members = {f.name: json_member(doc, f"$.{f.name}", f.dataType) for f in WINE_RECORD}
+    accepted = doc.isNotNull()
+    for name, value in members.items():
+        accepted &= value.isNotNull() | (F.coalesce(json_type(doc, f"$.{name}"), F.lit("VOID")) == "VOID")
+    return (with_json_object(lines.select("file_name", "line_no", "line"), "line")
+            .withColumn("accepted", accepted)
+            .select("file_name", "line_no", "line", "accepted",
+                    *[F.when(F.col("accepted"), value).alias(name) for name, value in members.items()]))
 
 
 def parse_review_files(spark: SparkSession, path: str) -> DataFrame:
@@ -144,7 +130,7 @@ WINE_RECORD_REPORT_SQL = f"""
 SELECT file_name, line_no,
        '{BANNER}' || chr(10) || 'ID : ' || coalesce(id, 0) || chr(10)
        || 'COUNTRY : ' || coalesce(country, '') || chr(10) || 'POINTS : ' || coalesce(points, 0) || chr(10)
-       || 'PRICE : ' || printf('%.2f', round(coalesce(price, 0)::DOUBLE::DECIMAL(38,10), 2)) || chr(10)
+       || 'PRICE : ' || printf('%.2f', round(coalesce(price, 0)::VARCHAR::DECIMAL(38,10), 2)) || chr(10)
        || 'TITLE : ' || coalesce(title, '') || chr(10) || 'VARIETY : ' || coalesce(variety, '') || chr(10)
        || 'WINERY : ' || coalesce(winery, '') || chr(10) AS block
 FROM ({WINE_RECORD_INGEST_SQL})

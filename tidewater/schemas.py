@@ -37,20 +37,15 @@ _META = _struct(
     ("domain", S), ("dt", S), ("id", S), ("offset", L), ("partition", L),
     ("request_id", S), ("stream", S), ("topic", S), ("uri", S))
 
-# One wiki recent-change event. ``timestamp`` is read as text because
-# producers send it both as a number and as a quoted string; it is converted
-# to epoch seconds afterwards.
-EDIT_EVENT_RAW = _struct(
+# One wiki recent-change event; ``timestamp`` is in epoch seconds.
+EDIT_EVENT = _struct(
     ("bot", B), ("comment", S), ("id", L), ("length", _REVISION), ("meta", _META),
     ("minor", B), ("namespace", L), ("parsedcomment", S), ("patrolled", B),
     ("revision", _REVISION), ("server_name", S), ("server_script_path", S),
-    ("server_url", S), ("timestamp", S), ("title", S), ("type", S),
+    ("server_url", S), ("timestamp", L), ("title", S), ("type", S),
     ("user", S), ("wiki", S))
 
-EDIT_EVENT_FIELDS = [f.name for f in EDIT_EVENT_RAW.fields]
-
-# A message that carries several events.
-EDIT_EVENT_BATCH = _struct(("Events", T.ArrayType(EDIT_EVENT_RAW)))
+EDIT_EVENT_FIELDS = EDIT_EVENT.names
 
 # Customers as stored by the shop database.
 CUSTOMER_ROW = _struct(("id", L), ("first_name", S), ("last_name", S), ("email", S))

@@ -8,6 +8,8 @@ the same DataFrame, so every job downstream is source-agnostic.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,10 +24,10 @@ def _stream_path(path: str) -> str:
     one-item glob (files under a matched folder are found recursively), so the
     stream still starts from the first message.
     """
-    head, _, tail = path.rstrip("/").rpartition("/")
+    head, tail = posixpath.split(path.rstrip("/"))
     if any(ch in tail for ch in "*?[{"):
         return path
-    return f"{head}/{{{tail}}}"
+    return posixpath.join(head, f"{{{tail}}}")
 
 
 def read_messages(spark: SparkSession, path: str, schema: T.StructType = MESSAGES,

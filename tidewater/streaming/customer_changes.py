@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tidewater.plans.change_capture import (base_state, change_state, current_ro
 from tidewater.session import new_work_dir
 from tidewater.sinks.streams import run_to_completion, sink_stream_table
 from tidewater.sources.messages import stream_messages
+from tidewater.streaming.versioned import VersionedTable
 
 
 def change_strings(messages: DataFrame) -> DataFrame:
@@ -34,30 +33,19 @@ def change_feed_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class StateTable:
-    """A customer state table kept as numbered versions under ``root``.
+    """The customer table with all changes so far, one version per micro-batch.
 
-    Version 0 is the base table; every micro-batch writes the merged state as
-    ``version=<batch + 1>``. Inputs are never overwritten, so a version can be
-    re-read or rolled back, and a re-run batch rewrites the same content.
+    Version 0 is the base table and micro-batch N writes version N + 1.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/version={version}/run={uuid.uuid4().hex[:12]}"
+        self.versions = VersionedTable(spark, root)
 
     def initialize(self, customers: DataFrame) -> None:
-        base_state(customers).write.mode("errorifexists").parquet(self._path(0))
+        self.versions.write(base_state(customers), 0)
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        versions = self.spark.read.parquet(self.root)
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        newest = versions.select(F.max("version")).scalar()
-        top = versions.where(F.col("version") == newest)
-        run = top.select(F.max("run")).scalar()
-        return top.where(F.col("run") == run).drop("version", "run")
+    def latest(self) -> DataFrame:
+        return self.versions.read()
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of change messages into a new state version.
@@ -66,8 +54,8 @@ class StateTable:
         a batch after a failure yields exactly the same version again.
         """
         version = int(batch_id) + 1
-        merged = merge_state(self.latest(before=version), change_state(decode_changes(batch)))
-        merged.write.mode("errorifexists").parquet(self._path(version))
+        merged = merge_state(self.versions.read(before=version), change_state(decode_changes(batch)))
+        self.versions.write(merged, version)
 
 
 def run_upsert_stream(spark: SparkSession, state: StateTable, messages: DataFrame,
