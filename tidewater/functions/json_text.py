@@ -22,11 +22,11 @@ def with_json_object(df: DataFrame, text: str, name: str = "doc") -> DataFrame:
     mark = F.xxhash64(text)
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
     # Catalyst moves filters below projections and would parse once more for
-    # each, but it computes an exploded value once.
+    # each, but it computes an exploded value once. The same holds for the check.
     parsed = df.select("*", F.explode(F.array(listed)).alias("__listed"))
     first = F.try_variant_get("__listed", "$[0]", "variant")
     whole = (F.try_variant_get("__listed", "$[1]", "bigint") == mark) & is_object(first)
-    return parsed.withColumn(name, F.when(whole, first)).drop("__listed")
+    return parsed.select(*df.columns, F.explode(F.array(F.when(whole, first))).alias(name))
 
 
 def is_object(value: Column) -> Column:
