@@ -16,7 +16,7 @@ applying the same messages twice gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.running import prior_max
@@ -130,6 +130,25 @@ def customer_change_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("deliveries") >= 2))
 
 
+def version_history(changes: DataFrame) -> DataFrame:
+    """Every row image a change set, with the time from which and until which it held.
+
+    Changes of an id follow each other by ``lsn``; redelivered ones count once.
+    A delete ends the version before it and has no row of its own.
+    """
+    following = F.lead("change_time").over(Window.partitionBy("id").orderBy("lsn"))
+    last = F.lead("lsn").over(Window.partitionBy("id").orderBy("lsn")).isNull()
+    versions = changes.where(F.col("id").isNotNull()).dropDuplicates(["id", "lsn"]).select(
+        "id", "lsn", "op", *ROW_FIELDS, F.col("change_time").alias("valid_from"),
+        following.alias("valid_to"), last.alias("is_current"))
+    return versions.where(F.col("op") != "d")
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of every customer, from the change feed."""
+    return version_history(decode_changes(load_change_messages(spark, folder)))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 DECODED_CHANGES_SQL = """
@@ -166,3 +185,11 @@ CUSTOMER_CHANGE_REDELIVERIES_SQL = f"""
 SELECT id, lsn, op, count(*) AS deliveries, min("offset") AS first_offset, max("offset") AS last_offset
 FROM ({DECODED_CHANGES_SQL}) GROUP BY id, lsn, op HAVING count(*) >= 2
 """
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (id, lsn) * FROM ({DECODED_CHANGES_SQL}) WHERE id IS NOT NULL),
+v AS (SELECT id, lsn, op, first_name, last_name, email, change_time AS valid_from,
+             lead(change_time) OVER w AS valid_to, lead(lsn) OVER w IS NULL AS is_current
+      FROM c WINDOW w AS (PARTITION BY id ORDER BY lsn))
+SELECT * FROM v WHERE op <> 'd'
+"""

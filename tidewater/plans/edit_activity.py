@@ -196,7 +196,7 @@ _REV = [("new", "long"), ("old", "long")]
 _META = [("domain", "str"), ("dt", "str"), ("id", "str"), ("offset", "long"),
          ("partition", "long"), ("request_id", "str"), ("stream", "str"), ("topic", "str"),
          ("uri", "str")]
-_FIELD_SQL = {
+EVENT_FIELD_SQL = {
     "bot": _typed("$.bot", "bool"), "comment": _typed("$.comment", "str"),
     "id": _typed("$.id", "long"), "length": _struct("$.length", _REV),
     "meta": _struct("$.meta", _META), "minor": _typed("$.minor", "bool"),
@@ -218,7 +218,7 @@ _FIELD_SQL = {
 EDIT_EVENTS_SQL = f"""
 SELECT topic, partition, "offset", "timestamp" AS ts, raw, kind,
        {', '.join(f'CASE WHEN kind = ' + "'event'" + f' THEN {expr} END AS "{name}"'
-                  for name, expr in _FIELD_SQL.items())}
+                  for name, expr in EVENT_FIELD_SQL.items())}
 FROM (
   SELECT *, CASE WHEN raw IS NULL THEN 'null_value'
                  WHEN NOT coalesce(json_valid(raw), false) OR json_type(raw::JSON) <> 'OBJECT' THEN 'malformed'
@@ -283,4 +283,4 @@ e AS (SELECT topic, partition, "offset", position::INTEGER AS position,
              json_extract(doc, '$.Events[' || position || ']') AS j FROM x)
 SELECT topic, partition, "offset", position, {id}, {bot}, {type}, {timestamp}, {title}, {user},
        {wiki}, {server_name}, {comment}, {revision}, {length} FROM e
-""".format(**{k: f'{v} AS "{k}"' for k, v in _FIELD_SQL.items()})
+""".format(**{k: f'{v} AS "{k}"' for k, v in EVENT_FIELD_SQL.items()})
