@@ -194,7 +194,7 @@ def newest_loads(registry: list[Row], days: list[date],
                  source: str = SOURCE, file_name: str = FILE_NAME) -> list[tuple]:
     """``(file_id, load_ts, business_dt)`` of the newest load of each of ``days``."""
     newest = {}
-    for load in sorted(registry, key=lambda r: r["file_id"]):
+    for load in sorted(registry, key=lambda r: (r["load_ts"], r["file_id"])):
         if load["business_dt"] in days and (load["source"], load["file_name"]) == (source, file_name):
             newest[load["business_dt"]] = (load["file_id"], load["load_ts"], load["business_dt"])
     return list(newest.values())
@@ -309,6 +309,15 @@ def view_ods_mismatch(ods_latest: DataFrame, view: DataFrame) -> DataFrame:
             .where(F.size("differing_columns") > 0))
 
 
+def age_partition(dt: Column, as_of: Column) -> tuple[Column, Column]:
+    """(grain, first day) of the partition that holds ``dt`` when the store is seen from ``as_of``."""
+    grain = (F.when(dt >= F.trunc(as_of, "month"), F.lit("day"))
+             .when(F.year(dt) >= F.year(as_of) - 1, F.lit("month")).otherwise(F.lit("year")))
+    start = (F.when(grain == "day", dt).when(grain == "month", F.trunc(dt, "month"))
+             .otherwise(F.trunc(dt, "year")))
+    return grain, start
+
+
 def calendar_partitions(ods: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Rows per age-based partition: days this month, months this and last year, years before.
 
@@ -316,11 +325,7 @@ def calendar_partitions(ods: DataFrame, as_of: Column | None = None) -> DataFram
     """
     if as_of is None:
         as_of = ods.select(F.max("business_dt")).scalar()
-    dt = F.col("dt")
-    grain = (F.when(dt >= F.trunc(as_of, "month"), F.lit("day"))
-             .when(F.year(dt) >= F.year(as_of) - 1, F.lit("month")).otherwise(F.lit("year")))
-    start = (F.when(grain == "day", dt).when(grain == "month", F.trunc(dt, "month"))
-             .otherwise(F.trunc(dt, "year")))
+    grain, start = age_partition(F.col("dt"), as_of)
     return (ods.groupBy(start.alias("partition_start"), grain.alias("grain"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -409,37 +414,69 @@ class Warehouse:
             converted.unpersist()
         if not loads:
             return
-        batch = self.table("stage").where(F.col("business_dt").isin(days))
-        staged = batch.groupBy("business_dt").agg(F.collect_set(F.trunc("dt", "month")).alias("months")).collect()
+        staged = self._staged(days)
         registry = self.table("registry").collect()
         fresh = new_registry_rows([r["business_dt"] for r in staged], registry, as_of, self.source, self.file_name)
         if fresh:
             self.append("registry", _rows_of_values(self.spark, fresh, REGISTRY))
             registry += [Row(**dict(zip(REGISTRY.names, row))) for row in fresh]
+        targets = [table for table in ("ods", "hub", "satellite") if table in loads]
+        if targets:
+            self.load_pending(self.publish_pending(days, targets, staged, registry))
+
+    def register_again(self, as_of: datetime) -> None:
+        """Register every known business date once more, so that later loads run under new ids."""
+        registry = self.table("registry").collect()
+        own = [r["business_dt"] for r in registry if (r["source"], r["file_name"]) == (self.source, self.file_name)]
+        last = max((r["file_id"] for r in registry), default=0)
+        rows = [(last + i, self.source, self.file_name, day, as_of) for i, day in enumerate(sorted(set(own)), start=1)]
+        if rows:
+            self.append("registry", _rows_of_values(self.spark, rows, REGISTRY))
+
+    def _staged(self, days: list[date]) -> list[Row]:
+        """Those of ``days`` that have staged rows, with the months that the rows quote."""
+        batch = self.table("stage").where(F.col("business_dt").isin(days))
+        return batch.groupBy("business_dt").agg(F.collect_set(F.trunc("dt", "month")).alias("months")).collect()
+
+    def publish_pending(self, days: list[date], targets: list[str] = ("ods", "hub", "satellite"),
+                        staged: list[Row] | None = None, registry: list[Row] | None = None) -> dict[str, str]:
+        """Publish per target table a view of the staged rows of ``days`` that it still lacks.
+
+        The days count under their newest registered load. Once ``load_pending``
+        has run, the views are empty.
+        """
+        staged = self._staged(days) if staged is None else staged
+        registry = self.table("registry").collect() if registry is None else registry
+        batch = self.table("stage").where(F.col("business_dt").isin(days))
         tagged = tag_with_loads(batch, newest_loads(registry, days, self.source, self.file_name))
-        pending = []
-        if "ods" in loads:
-            existing = self.table("ods").where(F.col("business_dt").isin(days))
-            pending.append(("ods", _null_safe_anti(ods_rows(tagged), existing,
-                                                   ["file_id", "business_dt", "dt", "cur_id"])))
-        if "hub" in loads:
-            pending.append(("hub", _null_safe_anti(hub_rows(tagged), self.table("hub"),
-                                                   ["hk_cur_id"])))
-        if "satellite" in loads:
-            # A version's hashdiff covers its day, so stored versions that can
-            # match lie in the months this delivery quotes.
-            months = sorted({month for r in staged for month in r["months"]})
-            stored = self.spark.table(self.name("satellite")).where(F.col("dt_month").isin(months)).select(
-                *SATELLITE.names)
-            if self.satellite_compare == "latest":
-                sat_new = satellite_latest_rows(tagged, stored)
+        views = {}
+        for target in targets:
+            if target == "ods":
+                existing = self.table("ods").where(F.col("business_dt").isin(days))
+                rows = _null_safe_anti(ods_rows(tagged), existing, ["file_id", "business_dt", "dt", "cur_id"])
+            elif target == "hub":
+                rows = _null_safe_anti(hub_rows(tagged), self.table("hub"), ["hk_cur_id"])
             else:
-                sat_new = _null_safe_anti(satellite_rows(tagged), stored, ["hk_cur_id", "hashdiff"])
-            pending.append(("satellite", sat_new))
-        # Store, hub and satellite only read the stage and the registry, so their
-        # jobs run side by side.
-        if pending:
-            self._append_all(pending)
+                # A version's hashdiff covers its day, so stored versions that can
+                # match lie in the months these days quote.
+                months = sorted({month for r in staged for month in r["months"]})
+                stored = self.spark.table(self.name("satellite")).where(F.col("dt_month").isin(months)).select(
+                    *SATELLITE.names)
+                if self.satellite_compare == "latest":
+                    rows = satellite_latest_rows(tagged, stored)
+                else:
+                    rows = _null_safe_anti(satellite_rows(tagged), stored, ["hk_cur_id", "hashdiff"])
+            views[target] = f"{self.db}_{target}_pending"
+            rows.createOrReplaceTempView(views[target])
+        return views
+
+    def load_pending(self, views: dict[str, str]) -> None:
+        """Append what the pending-row views hold to their tables.
+
+        Store, hub and satellite only read the stage and the registry, so their
+        jobs run side by side.
+        """
+        self._append_all([(target, self.spark.table(view)) for target, view in views.items()])
 
     def _append_all(self, pending: list[tuple[str, DataFrame]]) -> None:
         """Append to several independent tables as concurrent Spark jobs.

@@ -77,13 +77,15 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def scan_csv_raw(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_raw(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Untyped landing of CSV: every column as text, names taken from the header.
 
     Header names may hold spaces (``Market Cap``); they are kept verbatim.
+    With ``multi_line`` quoted values may hold line breaks, but then a file is
+    read by one task. A quote inside a value is written twice (``""``).
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", False).csv(path))
+    return (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+            .option("lineSep", "\n").option("multiLine", multi_line).csv(path))
 
 
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
