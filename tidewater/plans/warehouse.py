@@ -194,7 +194,7 @@ def newest_loads(registry: list[Row], days: list[date],
                  source: str = SOURCE, file_name: str = FILE_NAME) -> list[tuple]:
     """``(file_id, load_ts, business_dt)`` of the newest load of each of ``days``."""
     newest = {}
-    for load in sorted(registry, key=lambda r: (r["load_ts"], r["file_id"])):
+    for load in sorted(registry, key=lambda r: (r["load_ts"].timestamp(), r["file_id"])):
         if load["business_dt"] in days and (load["source"], load["file_name"]) == (source, file_name):
             newest[load["business_dt"]] = (load["file_id"], load["load_ts"], load["business_dt"])
     return list(newest.values())
