@@ -76,6 +76,13 @@ def test_lines_of_null_text_and_missing_id_stay(documents):
     assert {(r["row"]["doc_id"], r["text"]) for r in rows} == {(1, "a\nb"), (None, "a\nb"), (2, None), (3, "")}
 
 
+def test_a_long_line_repeats_by_itself(documents):
+    passage, short = " ".join(f"w{i}" for i in range(20)), " ".join(f"w{i}" for i in range(19))
+    texts = [passage, f"{short}\nb", passage, f"c\n{passage}\nd\n{passage}", f"e\n{short}\nf"]
+    rows = line_dedup.remove_repeated_lines(documents(texts)).orderBy("row.doc_id").collect()
+    assert [r["text"] for r in rows] == [passage, f"{short}\nb", "", "c\nd", f"e\n{short}\nf"]
+
+
 def groups_by_force(prints, bits):
     label = list(range(len(prints)))
     for i, a in enumerate(prints):

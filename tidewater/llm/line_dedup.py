@@ -1,11 +1,13 @@
 """Remove runs of lines that occurred earlier in the corpus.
 
 A run repeats if at least ``min_lines`` consecutive lines occur earlier: in a
-document with a smaller id, or further up in the same one. Blank lines do not
-count towards a run and always stay.
+document with a smaller id, or further up in the same one. A single line of
+``LONG_LINE_WORDS`` words is a passage and repeats by itself; shorter ones may
+recur by chance. Blank lines do not count towards a run and always stay.
 
 1. Winnowing: of every window of ``min_lines`` lines, the least line hash is
-   its fingerprint. Any repeated run shares one with its first occurrence.
+   its fingerprint. Any repeated run shares one with its first occurrence. A
+   long line is also a window of its own.
 2. Positions join on the fingerprints found more than once.
 3. A match extends to each neighbouring window that also occurred earlier, and
    the lines of all of them go. The first occurrence stays.
@@ -27,19 +29,25 @@ from tidewater.llm.stored import stored
 from tidewater.sources import read_table
 
 MIN_LINES = 2
+LONG_LINE_WORDS = 20
 
 
 def _windows(docs: DataFrame, min_lines: int) -> DataFrame:
     """``(doc_id, stamp, first, last, fingerprint, content)`` of every window of lines."""
     lines = docs.filter("doc_id IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("stamp"), F.expr("""
-            filter(transform(split(text, '\\n', -1), (line, i) -> IF(trim(line) = '', NULL,
-                   struct(i AS at, xxhash64(line) AS hash))), line -> line IS NOT NULL)""").alias("lines"))
-    return (lines.filter(F.size("lines") >= min_lines)
-            .select("doc_id", "stamp", F.explode(F.expr(f"""
-                transform(sequence(1, size(lines) - {min_lines - 1}), i -> slice(lines, i, {min_lines}))""")).alias("w"))
-            .select("doc_id", "stamp", F.expr("w[0].at").alias("first"), F.expr(f"w[{min_lines - 1}].at").alias("last"),
-                    F.array_min("w.hash").alias("fingerprint"), F.xxhash64("w.hash").alias("content")))
+        "doc_id", F.xxhash64("text").alias("stamp"), F.expr(rf"""
+            filter(transform(split(text, '\n', -1), (line, i) -> IF(trim(line) = '', NULL,
+                   struct(i AS at, xxhash64(line) AS hash,
+                          line RLIKE r'^\s*+(?:\S++\s++){{{LONG_LINE_WORDS - 1}}}\S' AS long))),
+                   line -> line IS NOT NULL)""").alias("lines"))
+    windows = F.expr(f"""
+        concat(filter(transform(lines, (line, i) -> slice(lines, i + 1, {min_lines})), w -> size(w) = {min_lines}),
+               transform(filter(lines, line -> line.long), line -> array(line)))""")
+    # A long line has a fingerprint apart from those of the windows around it, which would always match it.
+    return (lines.select("doc_id", "stamp", F.explode(windows).alias("w"))
+            .select("doc_id", "stamp", F.expr("w[0].at").alias("first"), F.expr("element_at(w, -1).at").alias("last"),
+                    F.expr("IF(size(w) = 1, xxhash64(w.hash), array_min(w.hash))").alias("fingerprint"),
+                    F.xxhash64("w.hash").alias("content")))
 
 
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
