@@ -4,9 +4,11 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidewater.llm import decontamination, fingerprints, sharding
+from tidewater.llm.flat_text import slices
 
 
 def test_next_text_over_many_slices(documents):
@@ -63,6 +65,23 @@ def test_least_edits_equals_the_full_table():
         assert decontamination.least_edits(item, text) == edits_by_table(item, text)
 
 
+def test_every_leak_at_the_limit_is_found():
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(size)] for size in range(1, 31) for _ in range(20)]
+    texts = []
+    for item in items:
+        edited = item.copy()
+        for at in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            edited[at:at + 1] = rng.choice([[], ["changed"], [edited[at], "added"]])
+        texts.append(" ".join(["before"] * rng.randint(0, 3) + edited + ["after"] * rng.randint(0, 3)))
+    index = decontamination.ItemIndex(list(range(len(items))), pa.array([" ".join(item) for item in items]))
+    found = [{leak["item_id"]: leak["edits"] for leak in leaks}
+             for piece in slices(pa.array(texts)) for leaks in index.find(piece)]
+    expected = [{i: edits for i, item in enumerate(items) if set(item) & set(text.split())
+                 and (edits := edits_by_table(item, text.split())) <= len(item) // 5} for text in texts]
+    assert found == expected and all(i in leaks for i, leaks in enumerate(found))
+
+
 def test_leaks_are_found_with_edits(spark, documents):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(900)]

@@ -4,16 +4,14 @@ Texts are compared as lower-case words without punctuation. An item leaks into
 a document if some stretch of it is within ``1 - similarity`` edits per item
 word. Comparing every stretch with every item is out of reach, so:
 
-1. The CGK embedding walks along a text, repeating or leaving each word by a
-   random bit. Texts a few edits apart mostly emit the same words at the same
-   steps: edit distance becomes Hamming distance.
-2. Some steps of the walk are sampled. Walks start at every word of the
-   documents and of the items; where the samples agree, the item-sized window
-   around them is a candidate. Several walks with other bits and steps raise
-   the share of leaks found, see ``WALKS``.
-3. A window must hold enough of the item's words, and its edit distance to the
+1. An item with ``k`` edits allowed is cut into ``k + 1`` pieces. Each edit
+   changes one piece at most, so any leak holds a piece word for word. Where a
+   document has one, the item-sized window around it is a candidate.
+2. A window must hold enough of the item's words, and its edit distance to the
    item is then computed exactly.
 
+The search finds every leak, however short the item.
+
 Null and empty texts leak nothing, and items without words are found nowhere.
 """
 
@@ -25,14 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.flat_text import LOWER_CASE, NOT_ALPHANUMERIC, FlatText, Words, mix, slices
+from tidewater.llm.flat_text import LOWER_CASE, NOT_ALPHANUMERIC, FlatText, Words, runs_hash, slices
 from tidewater.sources import read_table
 
 SIMILARITY = 0.8
-WALKS = 5  # finds over 95 % of items at the least similarity, nearly all above it
-WALK_STEPS = 14
-SAMPLED_STEPS = 6  # besides the first word
-SHORT_ITEM = 8  # shorter items are found by any one of their words
+PIECE_WORDS = 5  # of longer pieces, only so many words are looked up
 ITEMS_AT_ONCE = 5_000
 
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("edits", T.IntegerType()),
@@ -63,9 +58,9 @@ def least_edits(item: list[int], text: list[int]) -> int:
 
 
 class ItemIndex:
-    """Benchmark items, with the keys of their sampled walks."""
+    """Benchmark items, with the hashes of their pieces."""
 
-    def __init__(self, item_ids: list[int], texts: pa.Array, similarity: float = SIMILARITY, walks: int = WALKS):
+    def __init__(self, item_ids: list[int], texts: pa.Array, similarity: float = SIMILARITY):
         hashes, sizes = [], []
         for piece in slices(texts):
             words = _words(piece)
@@ -81,50 +76,34 @@ class ItemIndex:
         self.has_word = np.zeros((len(self.sizes), len(self.vocabulary) + 1), dtype=bool)
         self.has_word[owner, self.words] = True
 
-        random = np.random.default_rng(5)
-        self.bits = random.integers(0, 2, (walks, WALK_STEPS + 1, len(self.vocabulary) + 1), dtype=np.int8)
-        self.sampled = [set(1 + random.choice(WALK_STEPS, SAMPLED_STEPS, replace=False)) for _ in range(walks)]
-        at = np.arange(len(self.words))
-        ends = self.bounds[1:][owner]
-        short = self.sizes[owner] < SHORT_ITEM
-        self.tables = [self._table(self.words[short], at[short])]
-        for walk in range(walks):
-            self.tables.append(self._table(*self._keys(walk, self.words, ends, at[~short])))
-
-    @staticmethod
-    def _table(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
-        return keys[order].astype(np.uint64), at[order]
-
-    def _keys(self, walk: int, words: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the walks from the places ``at``, and those places that have one."""
-        now, keys, ends = at, words[at].astype(np.uint64), ends[at]
-        for step in range(1, WALK_STEPS + 1):
-            now = now + self.bits[walk, step][words[now]]
-            going = now < ends
-            if step in self.sampled[walk]:
-                going &= words[np.minimum(now, len(words) - 1)] > 0
-            if not going.all():
-                at, now, keys, ends = at[going], now[going], keys[going], ends[going]
-            if step in self.sampled[walk]:
-                keys = mix(keys * np.uint64(3) + words[now].astype(np.uint64))
-        return keys, at
+        pieces = self.allowed + 1
+        item = np.repeat(np.arange(len(pieces)), pieces)
+        number = np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        offset, end = (n * self.sizes[item] // pieces[item] for n in (number, number + 1))
+        length = np.minimum(end - offset, PIECE_WORDS)
+        self.tables = []
+        for words in range(1, PIECE_WORDS + 1):
+            some = np.flatnonzero(length == words)
+            keys = runs_hash(self.words.astype(np.uint64), words)[self.bounds[item[some]] + offset[some]]
+            order = np.argsort(keys, kind="stable")
+            self.tables.append((words, keys[order], item[some][order], offset[some][order]))
 
     def _candidates(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items and the places where they would start, each pair once."""
-        known = np.flatnonzero(words)
+        known = np.append(0, np.cumsum(words > 0))
         pairs = []
-        for walk, (table, places) in enumerate(self.tables, start=-1):
+        for length, table, items, offsets in self.tables:
             if not len(table):
                 continue
-            keys, at = (words[known].astype(np.uint64), known) if walk < 0 else self._keys(walk, words, ends, known)
-            first, last = (np.searchsorted(table, keys, side) for side in ("left", "right"))
+            keys = runs_hash(words.astype(np.uint64), length)
+            inside = np.arange(len(keys)) + length <= ends[:len(keys)]
+            at = np.flatnonzero(inside & (known[length:] - known[:-length] == length))
+            first, last = (np.searchsorted(table, keys[at], side) for side in ("left", "right"))
             hit = last > first
             first, count, at = first[hit], (last - first)[hit], at[hit]
-            place = places[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)]
-            item = np.searchsorted(self.bounds, place, side="right") - 1
-            start = np.repeat(at, count) - (place - self.bounds[item])
-            pairs.append(np.unique((start + self.bounds[-1]) * len(self.sizes) + item))
+            place = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            start = np.repeat(at, count) - offsets[place]
+            pairs.append(np.unique((start + self.bounds[-1]) * len(self.sizes) + items[place]))
         pairs = np.unique(np.concatenate([np.empty(0, np.int64), *pairs]))
         return pairs % len(self.sizes), pairs // len(self.sizes) - self.bounds[-1]
 
