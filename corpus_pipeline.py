@@ -32,12 +32,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Rows without id belong to no other document's group and stay.
-    """
-    groups = simhash.near_duplicate_groups(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep the document with the smallest id of each near-duplicate group."""
+    return simhash.one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import components, line_dedup, simhash, substring_dedup
 
 
@@ -117,6 +118,16 @@ def test_near_duplicate_groups(documents):
     assert simhash.near_duplicate_groups(documents([])).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, documents):
+    docs = documents([(1, "one text"), (2, "one text"), (2, "another text of that id"), (3, "said twice"),
+                      (3, "said twice"), (None, "one text"), (None, "no id at all"), (None, "no id at all")])
+    rows = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert rows.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in rows.collect()) == [
+        (0, "no id at all"), (1, "one text"), (2, "another text of that id"), (3, "said twice")]
+    assert corpus_pipeline.keep_one_of_each_group(spark, documents([]), "").count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "node long, to long")
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.flat_text import slices
+from tidewater.llm.stored import stored
 from tidewater.session import cut_lineage
 from tidewater.sources import read_table
 
@@ -145,6 +146,13 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_rows: int = S
             .groupBy("shard").applyInArrow(search, "node long, to long"))
 
 
+def _with_component(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Rows of distinct fingerprints with the ``component`` that their links lead to."""
+    groups = connected_components(close_links(distinct.select("fingerprint"), max_bits))
+    return (distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each row of ``docs``.
@@ -153,14 +161,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     prints = cut_lineage(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(close_links(distinct.select("fingerprint"), max_bits))
-    grouped = (distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
+    grouped = _with_component(distinct, max_bits)
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (prints.join(grouped.select("fingerprint", "component"), "fingerprint")
             .join(least, "component").select("doc_id", "fingerprint", "component_id"))
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: exactly one row of each group.
+
+    It is the one with the smallest id. Rows without id come last, and texts
+    under one id are ordered by their hash.
+    """
+    # Stored, so that the numbers that tell equal rows apart stay the same.
+    numbered = stored(docs.select(
+        F.struct("*").alias("row"), simhash(F.col("text"), shingle_words).alias("fingerprint"),
+        F.monotonically_increasing_id().alias("number"),
+        F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("stamp")).alias("place")),
+        "numbered-documents")
+    distinct = cut_lineage(numbered.groupBy("fingerprint").agg(F.min(F.struct("place", "number")).alias("first")))
+    kept = _with_component(distinct, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    return numbered.join(kept.select("first.number"), "number", "left_semi").select("row.*")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, with fingerprints in hexadecimal."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
