@@ -47,6 +47,16 @@ def test_repeated_rows_and_rows_without_id_keep_their_words(documents):
     assert substring_dedup.remove_repeats(documents([])).count() == 0
 
 
+def test_runs_do_not_grow_with_repeated_rows(documents):
+    passage = " ".join(map(str, range(60)))
+
+    def runs(copies):
+        rows = substring_dedup.repeated_runs(documents([(1, f"{passage} a"), *[(2, f"b {passage}")] * copies])).collect()
+        return [(r["doc_id"], sorted(r["runs"])) for r in rows]
+
+    assert runs(5) == runs(1) != []
+
+
 def lines_left(texts, length):
     seen, out = set(), []
     for text in texts:

@@ -95,9 +95,9 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _by_document(runs: DataFrame) -> DataFrame:
-    """Runs of windows gathered per document; no longer than the document itself."""
+    """Runs of windows gathered per document, each once however many rows repeat the document."""
     return (runs.groupBy("doc_id", F.shiftright("at", 32).cast("int").alias("stamp"))
-            .agg(F.collect_list(F.struct(F.expr("at & 4294967295").alias("start"), "windows")).alias("runs")))
+            .agg(F.collect_set(F.struct(F.expr("at & 4294967295").alias("start"), "windows")).alias("runs")))
 
 
 def _run_arrays(runs: pa.Array, first: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
