@@ -14,6 +14,7 @@ from tidewater.operators.edit_events import human_events, parse_events
 from tidewater.plans import crime_profile as cp
 from tidewater.plans import edit_activity as ea
 from tidewater.plans import warehouse as wh
+from tidewater.plans.delivery_chains import replay_deliveries
 from tidewater.schemas import EDIT_EVENT, EDIT_EVENT_FIELDS
 from tidewater.streaming import edit_streams as es
 
@@ -137,7 +138,7 @@ def test_replay_of_deliveries_equals_whole_load(spark, sf001, scratch_dir):
              .limit(4).collect()]
     subset = raw.where(F.col("delivery_date").isin(first))
     replayed = {r.table_name: r.row_count for r in
-                wh.table_sizes(wh.replay_deliveries(subset, f"{scratch_dir}/replay")).collect()}
+                wh.table_sizes(replay_deliveries(subset, f"{scratch_dir}/replay")).collect()}
     whole = wh.Warehouse(spark, f"{scratch_dir}/whole")
     whole.create_tables()
     whole.load_delivery(subset, wh.delivery_clock(subset))

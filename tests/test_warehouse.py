@@ -28,3 +28,19 @@ CASES = [
 def test_matches_sql(spark, request, data, job, sql):
     folder = request.getfixturevalue(data)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_current_view_joins_buckets_without_exchange(spark, sf001, scratch_dir):
+    tables = wh.Warehouse(spark, f"{scratch_dir}/tables", buckets=4)
+    tables.create_tables()
+    raw = wh.load_quote_lines(spark, sf001)
+    tables.load_delivery(raw, wh.delivery_clock(raw))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the hub were too large for it
+    try:
+        view = spark.table(tables.publish_current_view())
+        plan = view._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "Exchange" not in plan
+        assert_same_rows(view, sf001, wh.CURRENCY_CURRENT_VIEW_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

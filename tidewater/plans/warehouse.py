@@ -32,14 +32,16 @@ from tidewater.functions.text import digits_only
 from tidewater.operators.aggregates import period_average
 from tidewater.operators.quality import check_constraints
 from tidewater.operators.ranking import first_per_key
-from tidewater.schemas import (COIN_QUOTE_LINES, HUB, MEASURES, ODS, REGISTRY, SATELLITE,
-                               STAGE)
+from tidewater.schemas import (COIN_QUOTE_LINES, HUB, MEASURES, ODS, REGISTRY, REJECTED_QUOTES,
+                               SATELLITE, STAGE)
 from tidewater.session import new_work_dir
 from tidewater.sources.files import read_table
 
 SOURCE = "FILE_CSV"
 FILE_NAME = "STG_OPER"
 QUOTE_DATE_FORMAT = "MMM d, yyyy"
+# A whole history spreads over many months, each with all buckets.
+ROWS_PER_BUCKET = 10_000_000
 RAW_COLUMNS = [f.name for f in COIN_QUOTE_LINES.fields]
 # Raw text column feeding each stage measure.
 MEASURE_SOURCES = {"price_open": "open", "price_max": "high", "price_min": "low",
@@ -49,7 +51,6 @@ PRICES = ["price_open", "price_max", "price_min", "price_close"]
 # Field order of the satellite's change digest: min comes before max.
 HASHDIFF_ORDER = ["price_open", "price_min", "price_max", "price_close",
                   "market_vol_usd", "market_cap_usd"]
-REJECTS = T.StructType(COIN_QUOTE_LINES.fields + [T.StructField("reason", T.StringType())])
 # The satellite as stored: the public columns plus the month of ``dt``, its
 # partition column (a delivery touches one or two months).
 SATELLITE_STORED = T.StructType(SATELLITE.fields + [T.StructField("dt_month", T.DateType())])
@@ -276,12 +277,11 @@ def current_view(hub: DataFrame, satellite: DataFrame) -> DataFrame:
     """Newest satellite version per (cur_id, dt), joined back to the business key.
 
     Ties on ``load_ts`` go to the larger ``file_id``, then the larger ``hashdiff``.
+    Grouping and joining both go by hash key, as the tables are bucketed.
     """
-    joined = satellite.join(hub.select("hk_cur_id", "cur_id"), "hk_cur_id").select(
-        "cur_id", "dt", "load_ts", "file_id", "hashdiff", *MEASURES)
-    latest = first_per_key(joined, ["cur_id", "dt"], ["load_ts", "file_id", "hashdiff"],
-                           newest=True)
-    return latest.select("cur_id", "dt", *MEASURES)
+    newest = first_per_key(satellite.select("hk_cur_id", "dt", "load_ts", "file_id", "hashdiff", *MEASURES),
+                           ["hk_cur_id", "dt"], ["load_ts", "file_id", "hashdiff"], newest=True)
+    return newest.join(hub.select("hk_cur_id", "cur_id"), "hk_cur_id").select("cur_id", "dt", *MEASURES)
 
 
 def monthly_mart(current: DataFrame) -> DataFrame:
@@ -338,18 +338,24 @@ def _ddl(schema: T.StructType) -> str:
 
 @dataclass
 class Warehouse:
-    """The warehouse tables under ``root``, registered in their own database."""
+    """The warehouse tables under ``root``, registered in their own database.
+
+    Hub and satellite are stored in ``buckets`` by hash key, so that joining them
+    moves no rows. Give one bucket per million rows or so of a quote month.
+    """
 
     spark: SparkSession
     root: str
     source: str = SOURCE
     file_name: str = FILE_NAME
     satellite_compare: str = "history"
+    buckets: int = 1
 
-    TABLES = {"stage": (STAGE, "business_dt"), "stage_rejects": (REJECTS, "delivery_date"),
+    TABLES = {"stage": (STAGE, "business_dt"), "stage_rejects": (REJECTED_QUOTES, "delivery_date"),
               "registry": (REGISTRY, None), "ods": (ODS, "business_dt"),
               "hub": (HUB, None), "satellite": (SATELLITE_STORED, "dt_month")}
     PUBLIC = {"satellite": SATELLITE}
+    BUCKETED_BY = {"hub": "hk_cur_id", "satellite": "hk_cur_id"}
 
     def __post_init__(self):
         self.db = f"dwh_{uuid.uuid4().hex[:10]}"
@@ -362,9 +368,12 @@ class Warehouse:
         """Create the database and every table if absent (idempotent)."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}'")
         for table, (schema, part) in self.TABLES.items():
-            parted = f" PARTITIONED BY ({part})" if part else ""
+            layout = f" PARTITIONED BY ({part})" if part else ""
+            if table in self.BUCKETED_BY:
+                key = self.BUCKETED_BY[table]
+                layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) "
-                           f"USING parquet{parted} LOCATION '{self.root}/{table}'")
+                           f"USING parquet{layout} LOCATION '{self.root}/{table}'")
 
     def table(self, table: str) -> DataFrame:
         schema = self.PUBLIC.get(table, self.TABLES[table][0])
@@ -418,7 +427,7 @@ class Warehouse:
         registry = self.table("registry").collect()
         fresh = new_registry_rows([r["business_dt"] for r in staged], registry, as_of, self.source, self.file_name)
         if fresh:
-            self.append("registry", _rows_of_values(self.spark, fresh, REGISTRY))
+            self.register(fresh)
             registry += [Row(**dict(zip(REGISTRY.names, row))) for row in fresh]
         targets = [table for table in ("ods", "hub", "satellite") if table in loads]
         if targets:
@@ -430,6 +439,10 @@ class Warehouse:
         own = [r["business_dt"] for r in registry if (r["source"], r["file_name"]) == (self.source, self.file_name)]
         last = max((r["file_id"] for r in registry), default=0)
         rows = [(last + i, self.source, self.file_name, day, as_of) for i, day in enumerate(sorted(set(own)), start=1)]
+        self.register(rows)
+
+    def register(self, rows: list[tuple]) -> None:
+        """Append loads to the registry."""
         if rows:
             self.append("registry", _rows_of_values(self.spark, rows, REGISTRY))
 
@@ -517,9 +530,10 @@ def loaded_warehouse(spark: SparkSession, folder: str, as_of: datetime | None =
                      satellite_compare: str = "history",
                      loads: tuple[str, ...] = ("registry", "ods", "hub", "satellite")) -> Warehouse:
     """A fresh warehouse with the whole quote table loaded at once (``loads`` only)."""
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse"), satellite_compare=satellite_compare)
-    wh.create_tables()
     raw = load_quote_lines(spark, folder)
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"), satellite_compare=satellite_compare,
+                   buckets=1 + raw.count() // ROWS_PER_BUCKET)
+    wh.create_tables()
     wh.load_delivery(raw, as_of or delivery_clock(raw), loads=loads)
     wh.close()
     return wh
@@ -621,38 +635,6 @@ def current_view_ods_mismatch(spark: SparkSession, folder: str) -> DataFrame:
                              spark.table(wh.publish_current_view()))
 
 
-def replay_deliveries(raw: DataFrame, root: str, runs_per_delivery: int = 2,
-                      rows_per_partition: int = 1_000_000,
-                      date_format: str = QUOTE_DATE_FORMAT) -> Warehouse:
-    """Load each delivery of ``raw`` in date order, ``runs_per_delivery`` times each.
-
-    Each delivery runs with ``as_of`` at its own midnight (UTC). The loop is
-    over deliveries (one per week); all row work inside it runs on Spark, in
-    the session of ``raw``. While it runs, that session's shuffle width follows
-    the largest delivery (``rows_per_partition``), so a small weekly delivery is
-    not spread over hundreds of near-empty tasks.
-    """
-    session = raw.sparkSession
-    wh = Warehouse(session, root)
-    wh.create_tables()
-    sizes = {r[0]: r[1] for r in raw.groupBy("delivery_date").count().collect()}
-    width = session.conf.get("spark.sql.shuffle.partitions")
-    session.conf.set("spark.sql.shuffle.partitions",
-                     str(min(int(width), 1 + max(sizes.values(), default=0) // rows_per_partition)))
-    converted = convert_quotes(land_as_text(raw), date_format).persist()
-    try:
-        for day in sorted(sizes):
-            day_rows = converted.where(F.col("business_dt") == F.lit(day))
-            as_of = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-            for _ in range(runs_per_delivery):
-                wh.load_delivery(raw, as_of, converted=day_rows, days=[day])
-    finally:
-        wh.close()
-        converted.unpersist()
-        session.conf.set("spark.sql.shuffle.partitions", width)
-    return wh
-
-
 def table_sizes(wh: Warehouse) -> DataFrame:
     """Row counts of every warehouse table, the current view and the monthly mart."""
     view = wh.spark.table(wh.publish_current_view())
@@ -668,13 +650,6 @@ def table_sizes(wh: Warehouse) -> DataFrame:
     return out
 
 
-def warehouse_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every delivery in date order, twice each, and report the table sizes."""
-    loader = spark.newSession()
-    wh = replay_deliveries(load_quote_lines(loader, folder), new_work_dir(spark, "warehouse_replay"))
-    return table_sizes(wh)
-
-
 # ---------------------------------------------------------------- DuckDB statements
 # Statements over the raw ``coin_quote_lines`` table that state what the jobs
 # above return for a whole-table load stamped at the latest delivery's midnight.

@@ -79,6 +79,8 @@ WINE_LINES = _struct(("file_name", S), ("line_no", L), ("line", S))
 COIN_QUOTE_LINES = _struct(
     ("delivery_date", DATE), ("currency", S), ("date", S), ("open", S),
     ("high", S), ("low", S), ("close", S), ("volume", S), ("market_cap", S))
+# Raw rows that the stage load could not convert, with the reason.
+REJECTED_QUOTES = T.StructType(COIN_QUOTE_LINES.fields + [T.StructField("reason", S)])
 
 MEASURES = ["price_open", "price_max", "price_min", "price_close",
             "market_vol_usd", "market_cap_usd"]
