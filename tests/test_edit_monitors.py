@@ -6,6 +6,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     (em.edit_schema_drift_stream, em.EDIT_SCHEMA_DRIFT_SQL),
     (em.edit_daily_counts_new_column, em.EDIT_DAILY_COUNTS_NEW_COLUMN_SQL),
+    (em.edit_batches_refused, em.EDIT_BATCHES_REFUSED_SQL),
 ]
 
 

@@ -5,13 +5,15 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tidewater.plans import currency_risk, edit_reports, hot_spots
+from tidewater.plans import currency_history, currency_risk, edit_reports, hot_spots
 from tidewater.schemas import INCIDENTS, MESSAGES
 from tests.oracle import assert_same_rows
 
 CASES = [
     (hot_spots.incident_hotspot_cells, hot_spots.INCIDENT_HOTSPOT_CELLS_SQL),
     (currency_risk.currency_monthly_risk, currency_risk.CURRENCY_MONTHLY_RISK_SQL),
+    (currency_history.currency_daily_series, currency_history.CURRENCY_DAILY_SERIES_SQL),
+    (currency_history.currency_month_restatements, currency_history.CURRENCY_MONTH_RESTATEMENTS_SQL),
     (edit_reports.edit_daily_wiki_report, edit_reports.EDIT_DAILY_WIKI_REPORT_SQL),
     (edit_reports.editor_sessions, edit_reports.EDITOR_SESSIONS_SQL),
 ]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidewater.plans import change_capture as cc
 from tidewater.plans import edit_activity as ea
 from tidewater.schemas import MESSAGES
-from tidewater.sinks.jdbc import stream_rows
 from tidewater.sinks.streams import run_to_completion, sink_stream_table
 from tidewater.sources.messages import stream_messages
 from tidewater.streaming import customer_changes as sc
@@ -108,36 +107,40 @@ def test_rolling_counts_with_partitions_read_in_turn_match_recount(spark, sf001,
     landing = os.path.join(scratch_dir, "edits")
     for i in range(3):
         messages.where(F.col("partition") == i).coalesce(1).write.parquet(os.path.join(landing, f"file{i}"))
-    url, week = "jdbc:derby:memory:tidewater_rolling_test;create=true", 8 * 86400
+    url = es.memory_database("rolling_test")
     expected = ea.rolling_type_counts_batch(messages)
     for name in ("first", "second"):  # two streams into one table
         for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
-            counts = es.RollingCounts(spark, os.path.join(scratch_dir, name), url, "ROLLING", delay_s=week)
+            counts = es.RollingCounts(spark, os.path.join(scratch_dir, name), url, "ROLLING")
             stream = stream_messages(spark, landing, max_files_per_trigger=1)
             run_to_completion(es.run_rolling_counts(stream, counts, os.path.join(scratch_dir, f"{name}-checkpoint")))
-            counts.close()
-        stored = (stream_rows(spark, url, "ROLLING", os.path.join(scratch_dir, name))
-                  .select("type", "count", "load_dttm"))
-        assert stored.count() == expected.count()
-        assert stored.exceptAll(expected).count() == 0
-
-
-def test_rolling_counts_append_closed_windows_while_running(spark, scratch_dir):
-    url = "jdbc:derby:memory:tidewater_rolling_steps;create=true"
-    counts = es.RollingCounts(spark, os.path.join(scratch_dir, "counts"), url, "ROLLING", delay_s=60)
-    batches = [[_edit(0, 10)], [_edit(1, 13), _edit(2, 10)], [_edit(3, 30)]]
-    stored = []
+        assert counts.stored().count() == expected.count()
+        assert counts.stored().exceptAll(expected).count() == 0
+
+
+def test_late_messages_correct_stored_windows(spark, scratch_dir):
+    counts = es.RollingCounts(spark, os.path.join(scratch_dir, "counts"), es.memory_database("late"), "ROLLING")
+    # Minutes 10, 30 and 90 arrive in time; minute 11 comes after all windows around it were stored.
+    batches = [[_edit(0, 10)], [_edit(1, 30)], [_edit(2, 90)], [_edit(3, 11), _edit(4, 11)], [_edit(5, 91)]]
     for number, rows in enumerate(batches):
-        batch = spark.createDataFrame(rows, MESSAGES)
         for _ in range(2):  # a replay adds nothing
-            counts.add_batch(batch, number)
-        stored.append(stream_rows(spark, url, "ROLLING", counts.stream).count())
-    counts.close()
-    everything = spark.createDataFrame([r for rows in batches for r in rows], MESSAGES)
-    got = stream_rows(spark, url, "ROLLING", counts.stream).select("type", "count", "load_dttm")
-    assert stored[0] == 0 < stored[1] < stored[2]
-    assert sorted(map(tuple, ea.rolling_type_counts_batch(everything).where("load_dttm > '1970-01-01 00:12:00'")
-                      .collect())) == sorted(tuple(r) for r in got.where("load_dttm > '1970-01-01 00:12:00'").collect())
+            counts.add_batch(spark.createDataFrame(rows, MESSAGES), number)
+        so_far = spark.createDataFrame([r for some in batches[:number + 1] for r in some], MESSAGES)
+        assert sorted(map(tuple, counts.stored().collect())) == sorted(map(tuple, ea.rolling_type_counts_batch(so_far).collect()))
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, sf001, scratch_dir):
+    messages = cc.load_change_messages(spark, sf001)
+    state = sc.StateTable(spark, scratch_dir, buckets=8)
+    state.initialize(cc.load_customers(spark, sf001))
+    one_id = cc.decode_changes(messages).where("id IS NOT NULL").select(F.max("id")).first()[0]
+    one = messages.where(F.get_json_object(F.col("value").cast("string"), "$.payload.after.id") == str(one_id))
+    state.upsert_batch(one, 0)
+    rewritten = {r.version: r["count"] for r in state.table.commits().groupBy("version").count().collect()}
+    # The few customers of the base fall into five of the buckets.
+    assert rewritten == {0: 5, 1: 1}
+    expected = cc.current_rows(cc.apply_changes(cc.load_customers(spark, sf001), one))
+    assert sorted(sc.current_rows(state.latest()).collect(), key=str) == sorted(expected.collect(), key=str)
 
 
 def test_inferred_batch_guard_yields_no_rows(spark, scratch_dir):

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators.running import prior_max
 from tidewater.schemas import CUSTOMER_ROW, SHOP_CUSTOMERS, change_envelope
@@ -55,6 +56,11 @@ def decode_changes(messages: DataFrame) -> DataFrame:
         *[after[f].alias(f) for f in ROW_FIELDS])
 
 
+# A customer with the change that it comes from, or a marker of a deleted one.
+STATE_ROW = T.StructType(CUSTOMER_ROW.fields + [T.StructField("origin", T.IntegerType()), T.StructField("lsn", T.LongType()),
+                                                T.StructField("deleted", T.BooleanType())])
+
+
 def base_state(customers: DataFrame) -> DataFrame:
     """Customer rows as state rows older than every change (``origin`` 0)."""
     return customers.select("id", *ROW_FIELDS, F.lit(0).alias("origin"),

@@ -8,7 +8,7 @@ bounded size check.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +56,8 @@ def weight_report(customers: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def orders_clock(orders: DataFrame) -> datetime:
-    """Default report time: midnight of the latest order day (the data's own clock)."""
-    day = orders.agg(F.max("order_date")).first()[0]
+    """Default report time: midnight of the latest order day; without orders, the epoch."""
+    day = orders.agg(F.max("order_date")).first()[0] or date(1970, 1, 1)
     return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
 
 

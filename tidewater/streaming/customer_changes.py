@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans.change_capture import (base_state, change_state, current_rows,
+from tidewater.plans.change_capture import (STATE_ROW, base_state, change_state, current_rows,
                                             decode_changes, load_customers, merge_state)
 from tidewater.session import new_work_dir
 from tidewater.sinks.streams import run_to_completion, sink_stream_table
 from tidewater.sources.messages import stream_messages
-from tidewater.streaming.versioned import VersionedTable
+from tidewater.streaming.versioned import BucketedTable
 
 
 def change_strings(messages: DataFrame) -> DataFrame:
@@ -33,19 +33,20 @@ def change_feed_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class StateTable:
-    """The customer table with all changes so far, one version per micro-batch.
+    """The customer table with all changes so far, in buckets by customer id.
 
-    Version 0 is the base table and micro-batch N writes version N + 1.
+    Version 0 is the base table. Micro-batch N makes version N + 1, which rewrites
+    only the buckets of customers that it changes.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.versions = VersionedTable(spark, root)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        self.table = BucketedTable(spark, root, "id", buckets)
 
     def initialize(self, customers: DataFrame) -> None:
-        self.versions.write(base_state(customers), 0)
+        self.table.write(base_state(customers), 0)
 
     def latest(self) -> DataFrame:
-        return self.versions.read()
+        return self.table.read(STATE_ROW)
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of change messages into a new state version.
@@ -54,8 +55,11 @@ class StateTable:
         a batch after a failure yields exactly the same version again.
         """
         version = int(batch_id) + 1
-        merged = merge_state(self.versions.read(before=version), change_state(decode_changes(batch)))
-        self.versions.write(merged, version)
+        changes = change_state(decode_changes(batch)).persist()
+        try:
+            self.table.write(merge_state(self.table.read(STATE_ROW, before=version, of=changes), changes), version)
+        finally:
+            changes.unpersist()
 
 
 def run_upsert_stream(spark: SparkSession, state: StateTable, messages: DataFrame,

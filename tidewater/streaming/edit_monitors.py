@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.json_text import json_type
 from tidewater.functions.time import floor_time
 from tidewater.operators.edit_events import decode_value, human_events
 from tidewater.plans.edit_activity import (BATCH_SECONDS, EDIT_EVENTS_SQL,
@@ -16,6 +17,8 @@ from tidewater.streaming.edit_streams import closed_window_counts
 
 # JSON type of a member by the start of its type text.
 JSON_TYPE_NAMES = {"BOOLEAN": "boolean", "STRING": "string", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+# Without these members no edit of a batch can be counted.
+COUNTING_FIELDS = ["bot", "type"]
 DAILY_COUNTS = "arrival_date date, type string, events long"
 
 
@@ -52,6 +55,28 @@ def edit_schema_drift_stream(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("batches"), F.sum("messages").alias("messages"))
 
 
+def batch_fields(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Per message its arrival interval, and whether it is a JSON object with each of ``COUNTING_FIELDS``."""
+    present = [F.coalesce(json_type(F.col("doc"), f"$.{name}").isNotNull(), F.lit(False)).alias(name)
+               for name in COUNTING_FIELDS]
+    return decode_value(messages).select(floor_time(F.col("timestamp"), seconds).alias("batch_start"), *present)
+
+
+def edit_batches_refused(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival intervals whose messages can't be counted, since a field is in none of them.
+
+    The stream notes the fields of every message in a table and goes on, so that
+    an interval is judged as a whole however its messages were read.
+    """
+    work = new_work_dir(spark, "edit_batches_refused")
+    fields = batch_fields(stream_messages(spark, f"{folder.rstrip('/')}/edit_messages.parquet"))
+    run_to_completion(sink_stream_table(fields, f"{work}/fields", f"{work}/checkpoint"))
+    batches = spark.read.schema(fields.schema).parquet(f"{work}/fields").groupBy("batch_start").agg(
+        F.count(F.lit(1)).alias("messages"), *[F.bool_or(name).alias(name) for name in COUNTING_FIELDS])
+    missing = F.concat_ws(",", *[F.when(~F.col(name), F.lit(name)) for name in COUNTING_FIELDS])
+    return batches.select("batch_start", "messages", missing.alias("missing_fields")).where("missing_fields != ''")
+
+
 def edit_daily_counts_new_column(spark: SparkSession, folder: str) -> DataFrame:
     """Daily human edits per type in a table that gains ``minor_events`` after its first day.
 
@@ -97,6 +122,16 @@ SELECT field, CASE WHEN t IN ('BOOLEAN', 'OBJECT', 'ARRAY', 'NULL') THEN lower(t
 FROM t GROUP BY 1, 2
 """
 
+EDIT_BATCHES_REFUSED_SQL = f"""
+WITH b AS (SELECT to_timestamp((epoch_us(ts) // 5000000) * 5) AS batch_start, count(*) AS messages,
+                  coalesce(bool_or(list_contains(fields, 'bot')), false) AS bot,
+                  coalesce(bool_or(list_contains(fields, 'type')), false) AS type
+           FROM (SELECT ts, CASE WHEN kind IN ('event', 'wrapped') THEN json_keys(raw::JSON) END AS fields
+                 FROM ({EDIT_EVENTS_SQL})) GROUP BY 1)
+SELECT batch_start, messages, concat_ws(',', CASE WHEN NOT bot THEN 'bot' END, CASE WHEN NOT type THEN 'type' END)
+       AS missing_fields FROM b WHERE NOT (bot AND type)
+"""
+
 EDIT_DAILY_COUNTS_NEW_COLUMN_SQL = f"""
 WITH c AS (SELECT ts::DATE AS arrival_date, type, count(*) AS events, count_if(minor)::BIGINT AS minor
            FROM ({EDIT_EVENTS_SQL}) WHERE bot = false GROUP BY 1, 2)
