@@ -57,9 +57,8 @@ def test_dates_times_and_json(spark):
 
 def test_one_whole_json_object(spark):
     # Made-up texts: whole objects, and objects with something before, behind or missing.
-    good = ['{"a": 1}', ' {"a": {"b": []}}\n', "{}"]
-    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}, 0] [', "[1, 2]", "5", "", None,
-           '{"a": 1, "a": 2}']
+    good = ['{"a": 1}', '{"a": 1, "a": 2}', ' {"a": {"b": []}}\n', "{}"]
+    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}, 0] [', "[1, 2]", "5", "", None]
     rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
     kept = with_json_object(rows, "text").where("doc IS NOT NULL").select("text").collect()
     assert sorted(r.text for r in kept) == sorted(good)

@@ -16,9 +16,11 @@ def with_json_object(df: DataFrame, text: str, name: str = "doc") -> DataFrame:
 
     Spark's parser stops after the first value. Therefore the text is parsed as
     the first item of a list that a hash of the text closes: anything else in the
-    text breaks the list or moves the hash. An object that names a member twice
-    is ambiguous and gives NULL.
+    text breaks the list or moves the hash. Of members with
+    equal names the last counts; Spark accepts such objects by a setting of the
+    session, which this function turns on.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(text)
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
     # Catalyst moves filters below projections and would parse once more for
