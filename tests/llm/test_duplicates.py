@@ -87,6 +87,12 @@ def test_lines_of_null_text_and_missing_id_stay(documents):
     assert {(r["row"]["doc_id"], r["text"]) for r in rows} == {(1, "a\nb"), (None, "a\nb"), (2, None), (3, "")}
 
 
+def test_blank_lines_with_carriage_returns_do_not_count(documents):
+    texts = ["one\r\n\r\ntwo\r", "three\r\none\r\n\r\nfour\r"]  # "one" and a blank line are no run of two
+    rows = line_dedup.remove_repeated_lines(documents(texts)).orderBy("row.doc_id").collect()
+    assert [r["text"] for r in rows] == texts
+
+
 def test_a_long_line_repeats_by_itself(documents):
     passage, short = " ".join(f"w{i}" for i in range(20)), " ".join(f"w{i}" for i in range(19))
     texts = [passage, f"{short}\nb", passage, f"c\n{passage}\nd\n{passage}", f"e\n{short}\nf"]

@@ -3,7 +3,8 @@
 A run repeats if at least ``min_lines`` consecutive lines occur earlier: in a
 document with a smaller id, or further up in the same one. A single line of
 ``LONG_LINE_WORDS`` words is a passage and repeats by itself; shorter ones may
-recur by chance. Blank lines do not count towards a run and always stay.
+recur by chance. Blank lines, which hold white space at most, do not count towards a run and
+always stay.
 
 1. Winnowing: of every window of ``min_lines`` lines, the least line hash is
    its fingerprint. Any repeated run shares one with its first occurrence. A
@@ -36,7 +37,7 @@ def _windows(docs: DataFrame, min_lines: int) -> DataFrame:
     """``(doc_id, stamp, first, last, fingerprint, content)`` of every window of lines."""
     lines = docs.filter("doc_id IS NOT NULL").select(
         "doc_id", F.xxhash64("text").alias("stamp"), F.expr(rf"""
-            filter(transform(split(text, '\n', -1), (line, i) -> IF(trim(line) = '', NULL,
+            filter(transform(split(text, '\n', -1), (line, i) -> IF(NOT line RLIKE r'\S', NULL,
                    struct(i AS at, xxhash64(line) AS hash,
                           line RLIKE r'^\s*+(?:\S++\s++){{{LONG_LINE_WORDS - 1}}}\S' AS long))),
                    line -> line IS NOT NULL)""").alias("lines"))
