@@ -100,3 +100,15 @@ def test_leaks_are_found_with_edits(spark, documents):
     assert found - {(i, i) for i in range(60)} == {(60, 102)}
     clean = decontamination.without_leaks(docs.withColumn("leak", F.lit(1)), table)
     assert {61, 62, 63} <= {r["doc_id"] for r in clean.collect()} and "leak" in clean.columns
+
+
+def test_leaks_with_missing_ids_in_rounds_and_without_items(spark, documents):
+    items = spark.createDataFrame([(None, "seven plain words stand here for nothing"), (None, None), (4, "another short item of words"),
+                                   (4, "another short item of words")], "item_id long, text string")
+    docs = documents(["x seven plain words stand here for nothing y", "another short item of words", "clean " * 300_000, None])
+    for at_once in (100, 1):
+        found = [(r["doc_id"], r["item_id"], r["edits"]) for r in decontamination.find_leaks(docs, items, at_once).collect()]
+        assert sorted(found, key=str) == [(0, None, 0), (1, 4, 0), (1, 4, 0)]
+        assert [r["doc_id"] for r in decontamination.without_leaks(docs, items, at_once).orderBy("doc_id").collect()] == [2, 3]
+    assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
+    assert decontamination.find_leaks(docs.limit(0), items).count() == 0
