@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -34,6 +35,48 @@ def test_fingerprints_of_edited_texts(spark, documents, tables):
     assert rows[2]["near_next"] == 1.0 and rows[1]["near_edited"] > rows[1]["near_next"]
 
 
+def tree_by_hand(text):
+    """Hashes of pieces, paragraphs and sections, and the root."""
+    def md5(value):
+        return hashlib.md5(value.encode()).hexdigest()
+
+    pieces = [[md5(p) for p in re.findall(fingerprints.PIECE, line)] for line in text.split("\n")]
+    paragraphs = [md5("".join(p)) for p in pieces]
+    sections = [paragraphs[i:i + 8] for i in range(0, len(paragraphs), 8)]
+    return pieces, paragraphs, md5("".join(md5("".join(s)) for s in sections))
+
+
+def test_fingerprint_equals_tree_by_hand(documents):
+    rng = random.Random(4)
+    texts = ["", "\n", "a" * 300, "text number 147464", "text number 157883", "word " * 50_000]
+    texts += ["\n".join(" ".join(rng.choices(["some", "words,", "ä", "longerwords", "日本語"], k=rng.randrange(30)))
+                        for _ in range(rng.randrange(1, 30))) for _ in range(30)]
+    trees = documents(texts).select("doc_id", fingerprints.leaves(F.col("text")).alias("t"))
+    other = trees.select((F.col("doc_id") + 1).alias("doc_id"), F.col("t").alias("o"))
+    rows = trees.join(other, "doc_id", "left").select(
+        "doc_id", fingerprints.fingerprint(F.col("t")).alias("f"), fingerprints.likeness(F.col("t"), F.col("o")).alias("near"),
+        fingerprints.changed_paragraphs(F.col("t"), F.col("o")).alias("changed")).collect()
+    assert len({r["f"] for r in rows}) == len(texts)
+    for row in rows:
+        pieces, paragraphs, root = tree_by_hand(texts[row["doc_id"]])
+        assert row["f"].startswith(root) and row["f"].count(".") == len(paragraphs)
+        if row["doc_id"]:
+            before, earlier, _ = tree_by_hand(texts[row["doc_id"] - 1])
+            one, two = ({p for line in tree for p in line} for tree in (pieces, before))
+            assert row["near"] == (2 * len(one & two) / (len(one) + len(two)) if one or two else 1.0)
+            assert row["changed"] == [i for i, p in enumerate(paragraphs) if p != (earlier + [None] * len(paragraphs))[i]]
+
+
+def test_texts_agree_again_after_an_inserted_character(documents):
+    text = " ".join(random.Random(6).choices(["some", "plain", "words", "of", "different", "length"], k=400))
+    one, two = (fingerprints.leaves(F.lit(t)) for t in (text, "x" + text))
+    assert documents(["x"]).select(fingerprints.likeness(one, two)).first()[0] > 0.9
+
+
+def test_no_documents_have_no_fingerprints(documents, tables, spark):
+    assert fingerprints.document_fingerprints(spark, tables(documents=documents([]))).count() == 0
+
+
 def test_shards_are_even_and_stay_put():
     names = [f"s{i}" for i in range(40)]
     full, fewer = sharding.lookup_table(names, 4_099), sharding.lookup_table(names[:-1], 4_099)

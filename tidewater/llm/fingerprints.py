@@ -6,8 +6,12 @@ of ``SECTION_PARAGRAPHS`` paragraphs covers those, and the root covers the
 sections. Equal roots mean equal texts. Where roots differ, unequal branches
 lead to the edit, and the share of common leaves tells how alike two texts are.
 
+Pieces end between words, some characters after they began. Two texts that differ
+in one place therefore soon have the same pieces again.
+
 The string is the root, then ``/`` before each section, ``.`` before each
-paragraph and eight hexadecimal digits per piece.
+paragraph and the first eight hexadecimal digits of each piece's hash. All
+hashes above the pieces are made from whole ones.
 
 Null texts read as empty. Rows are ordered by id, rows without id first, and
 repeated ids by text; the row after the last is the first. All work is done by
@@ -23,27 +27,54 @@ from pyspark.sql import functions as F
 
 from tidewater.sources import read_table
 
-PIECE_CHARS = 32
+# At least 24 characters and the rest of a word; where that is long, 32.
+PIECE = r"(?s).{24,48}?(?<=\s)|.{1,32}"
 SECTION_PARAGRAPHS = 8
 SLICE_ROWS = 2_000
+SLICES_PER_PARTITION = 4
 
 
 def leaves(text: Column) -> Column:
     """Digests of the pieces of each paragraph: an array per paragraph."""
     return F.transform(F.split(text, "\n", -1), lambda paragraph: F.transform(
-        F.regexp_extract_all(paragraph, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0)),
-        lambda piece: F.substring(F.md5(piece), 1, 8)))
+        F.regexp_extract_all(paragraph, F.lit(PIECE), F.lit(0)), F.md5))
+
+
+def _paragraphs(tree: Column) -> Column:
+    return F.transform(tree, lambda pieces: F.md5(F.array_join(pieces, "")))
+
+
+def _sections(paragraphs: Column) -> Column:
+    """An array of consecutive paragraphs per section."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(paragraphs) - 1) / SECTION_PARAGRAPHS).cast("int")),
+                       lambda i: F.slice(paragraphs, i * SECTION_PARAGRAPHS + 1, SECTION_PARAGRAPHS))
+
+
+def _digests(sections: Column) -> Column:
+    return F.transform(sections, lambda section: F.md5(F.array_join(section, "")))
 
 
 def fingerprint(tree: Column) -> Column:
     """The written-out tree over the ``leaves`` of a text."""
-    paragraphs = F.transform(tree, lambda pieces: F.concat(F.lit("."), F.array_join(pieces, "")))
-    sections = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(tree) - 1) / SECTION_PARAGRAPHS).cast("int")),
-        lambda i: F.slice(paragraphs, i * SECTION_PARAGRAPHS + 1, SECTION_PARAGRAPHS))
-    root = F.md5(F.array_join(F.transform(sections, lambda section: F.md5(
-        F.array_join(F.transform(section, F.md5), ""))), ""))
-    return F.concat(root, F.array_join(F.transform(sections, lambda s: F.concat(F.lit("/"), F.array_join(s, ""))), ""))
+    written = F.transform(tree, lambda pieces: F.concat(
+        F.lit("."), F.array_join(F.transform(pieces, lambda piece: F.substring(piece, 1, 8)), "")))
+    root = F.md5(F.array_join(_digests(_sections(_paragraphs(tree))), ""))
+    return F.concat(root, F.array_join(F.transform(
+        _sections(written), lambda section: F.concat(F.lit("/"), F.array_join(section, ""))), ""))
+
+
+def changed_paragraphs(one: Column, other: Column) -> Column:
+    """Numbers, from zero, of the paragraphs of one tree that the other doesn't have in the same place.
+
+    Only sections with unequal hashes are looked into.
+    """
+    one, other = _sections(_paragraphs(one)), _sections(_paragraphs(other))
+    pairs = F.arrays_zip(_digests(one).alias("a"), _digests(other).alias("b"), one.alias("one"), other.alias("other"))
+    return F.flatten(F.transform(pairs, lambda pair, number: F.when(
+        pair["a"].isNull() | pair["a"].eqNullSafe(pair["b"]), F.array().cast("array<int>")).otherwise(F.filter(
+            F.transform(pair["one"], lambda paragraph, i: F.when(
+                ~paragraph.eqNullSafe(F.get(pair["other"], i)), number * SECTION_PARAGRAPHS + i)),
+            lambda i: i.isNotNull()))))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -67,12 +98,14 @@ def _slice_of(key: Column, cuts: list[int]) -> Column:
 def with_next_text(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """``(doc_id, text, next_text)`` in ascending order of id, the last followed by the first.
 
-    Ids are cut into slices of about ``slice_rows`` rows. Each slice also gets
-    a copy of the row that follows it, so one shuffle of the texts is enough
-    and no task sees more than a slice.
+    Ids are cut into slices of about ``slice_rows`` rows, but not into more than a
+    few per shuffle partition, so that their list stays short however many rows
+    there are. Each slice also gets a copy of the row that follows it, so one
+    shuffle of the texts is enough and no task sees more than its slices.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    slices = docs.count() // slice_rows + 1
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(docs.count() // slice_rows, SLICES_PER_PARTITION * partitions) + 1
     cuts = docs.select(F.percentile_approx("doc_id", [i / slices for i in range(1, slices)] or [0.5], 10 * slices + 100)
                        .alias("cuts")).first()["cuts"]
     at = _slice_of(F.col("doc_id"), sorted(set(cuts))) if cuts else F.lit(0)
@@ -106,4 +139,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return trees.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
                         fingerprint(F.col("edited")).alias("edited_fingerprint"),
                         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-                        likeness(F.col("own"), F.col("following")).alias("near_next"))
+                        likeness(F.col("own"), F.col("following")).alias("near_next"),
+                        changed_paragraphs(F.col("own"), F.col("edited")).alias("changed_paragraphs"))
