@@ -151,3 +151,17 @@ def test_inferred_batch_guard_yields_no_rows(spark, scratch_dir):
                                 ('{"bot": false, "type": "142"}',)], "raw string")
     assert [(r.type, r["count"]) for r in
             es.inferred_type_counts(ok, os.path.join(scratch_dir, "b")).collect()] == [("edit", 1)]
+
+
+def test_stream_goes_on_after_a_batch_without_a_needed_field(spark, scratch_dir):
+    # Made-up edits: the second file has no "bot" member, the third brings a member of its own.
+    files = [[_edit(0, 1), _edit(1, 1)], [(None, b'{"type": "edit"}', "edits", 0, 2, EPOCH.replace(tzinfo=None), 0)],
+             [_edit(3, 2, type="new", patrolled=True)]]
+    landing = os.path.join(scratch_dir, "landing")
+    for step, rows in enumerate(files):
+        _land(spark, landing, step, rows)
+        stream = stream_messages(spark, landing)
+        run_to_completion(es.run_inferred_batch_counts(stream, os.path.join(scratch_dir, "out"),
+                                                       os.path.join(scratch_dir, "checkpoint")))
+    counts = spark.read.schema("type string, count long, batch_id int").parquet(os.path.join(scratch_dir, "out", "counts"))
+    assert sorted(tuple(r)[:3] for r in counts.collect()) == [("edit", 2, 0), ("new", 1, 2)]

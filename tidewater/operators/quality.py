@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +31,8 @@ def check_constraints(df: DataFrame, key: list[str], not_null: list[str],
     return dup.unionByName(stacked)
 
 
-def require_columns(df: DataFrame, names: list[str], output: T.StructType,
-                    build) -> DataFrame:
+def require_columns(df: DataFrame, names: list[str], output: T.StructType | str,
+                    build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``build(df)`` when ``df`` has every column in ``names``, else an empty frame.
 
     Batches with an inferred schema may lack a field altogether; such a batch

@@ -36,14 +36,17 @@ class EditArchive:
         self.spark, self.log, self.root = spark, log, root
 
     def start(self) -> None:
-        skip_present(stream_messages(self.spark, self.log), f"{self.root}/checkpoint")
+        skip_present(self._events(sizes=False), f"{self.root}/events", f"{self.root}/checkpoint")
 
     def run(self, sizes: bool = True) -> None:
+        run_to_completion(sink_stream_table(self._events(sizes), f"{self.root}/events", f"{self.root}/checkpoint"))
+
+    def _events(self, sizes: bool) -> DataFrame:
         events = parse_events(stream_messages(self.spark, self.log)).where(F.col("kind") == "event")
         columns = [*[F.col(f"msg_{c}").alias(c) for c in ("topic", "partition", "offset")], *EVENT_COLUMNS]
         if sizes:
             columns.append(bytes_changed(F.col("length")).alias("bytes_changed"))
-        run_to_completion(sink_stream_table(events.select(*columns), f"{self.root}/events", f"{self.root}/checkpoint"))
+        return events.select(*columns)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ARCHIVE).parquet(f"{self.root}/events")
