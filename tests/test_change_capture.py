@@ -10,6 +10,7 @@ CASES = [
     (cc.customer_cdc_apply, cc.CUSTOMER_CDC_APPLY_SQL),
     (cc.customer_change_out_of_order, cc.CUSTOMER_CHANGE_OUT_OF_ORDER_SQL),
     (cc.customer_change_redeliveries, cc.CUSTOMER_CHANGE_REDELIVERIES_SQL),
+    (cc.customer_erasure, cc.CUSTOMER_ERASURE_SQL),
     (cc.customer_history, cc.CUSTOMER_HISTORY_SQL),
     (co.customer_weight_snapshot, co.CUSTOMER_WEIGHT_SNAPSHOT_SQL),
     (co.customer_weight_all, co.CUSTOMER_WEIGHT_ALL_SQL),

@@ -19,11 +19,6 @@ def decimal_or_null(text: Column, precision: int = 18, scale: int = 6) -> Column
     return text.try_cast(f"decimal({precision},{scale})")
 
 
-def plain_decimal(text: Column, precision: int = 18, scale: int = 6) -> Column:
-    """Plain decimal text converted, anything else NULL."""
-    return F.when(is_plain_decimal(text), decimal_or_null(text, precision, scale))
-
-
 def signed_decimal_text(text: Column) -> Column:
     """Text with thousands commas and surrounding spaces removed."""
     return F.trim(F.regexp_replace(text, ",", ""))

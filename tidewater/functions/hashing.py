@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import join_strings
+
 
 def hash_key(business_key: Column) -> Column:
     """Lower-case hex MD5 of the key's UTF-8 bytes, without trimming or case folding."""
@@ -18,4 +20,4 @@ def hash_diff(*cols: Column, sep: str = "") -> Column:
     decimals, so equal measures always hash equally.
     """
     parts = [F.coalesce(c.cast("string"), F.lit("NULL")) for c in cols]
-    return F.md5(F.concat_ws(sep, *parts))
+    return F.md5(join_strings(sep, *parts))

@@ -1,16 +1,11 @@
-"""Aggregations: counts, centroids, medians of per-period counts, period averages."""
+"""Aggregations: counts, medians of per-period counts, period averages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def count_centroid(df: DataFrame, key: str, lat: str, lng: str,
-                   total: str = "total", lat_out: str = "lat", lng_out: str = "lng") -> DataFrame:
-    """Rows per ``key`` and the mean of each coordinate over its non-NULL values."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(total),
-                               F.avg(lat).alias(lat_out), F.avg(lng).alias(lng_out))
+from tidewater.functions.time import period_start
 
 
 def count_per_period(df: DataFrame, key: str, period_cols: list[str],
@@ -46,4 +41,4 @@ def period_average(df: DataFrame, keys: list[str], date: str, grain: str,
     The sum is exact (decimal) and divided by the non-NULL count as double.
     """
     aggs = [(F.sum(m).cast("double") / F.count(m)).alias(prefix + m) for m in measures]
-    return df.groupBy(*keys, F.trunc(date, grain).alias(grain)).agg(*aggs)
+    return df.groupBy(*keys, period_start(F.col(date), grain).alias(grain)).agg(*aggs)

@@ -12,13 +12,6 @@ def rank_in_group(df: DataFrame, keys: list[str], order: list[Column],
     return df.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys``: the first by ``order`` (put tie-breakers last in it)."""
-    rn = "__row_in_key"
-    return (df.withColumn(rn, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-            .where(F.col(rn) == 1).drop(rn))
-
-
 def top_labels(counts: DataFrame, key: str, label: str, count: str, k: int,
                tie_break: list[Column] | None = None, sep: str = ", ",
                name: str = "top_labels") -> DataFrame:
@@ -41,12 +34,11 @@ def top_labels(counts: DataFrame, key: str, label: str, count: str, k: int,
 def first_per_key(df: DataFrame, keys: list[str], order: list[str], newest: bool = False) -> DataFrame:
     """One row per ``keys``: the smallest by ``order`` (or the largest with ``newest``).
 
-    Same row as ``latest_per_key`` with all-ascending (NULLs first) or
-    all-descending (NULLs last) order, but computed as ``min``/``max`` of a
-    struct led by the order columns. That is an aggregation, so Spark
-    combines partial results before the shuffle and a key holding a third of
-    the rows never has to be sorted in one task. Rows tied on ``order`` must
-    be interchangeable (e.g. identical copies).
+    NULLs are smallest. Instead of ranking the rows of a key, this takes the
+    ``min``/``max`` of a struct led by the order columns. That is an aggregation,
+    so Spark combines partial results before the shuffle and a key holding a third
+    of the rows never has to be sorted in one task. Rows tied on ``order`` must be
+    interchangeable (e.g. identical copies).
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     pick = F.max if newest else F.min

@@ -136,6 +136,27 @@ def customer_change_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("deliveries") >= 2))
 
 
+def erase_deleted(changes: DataFrame) -> DataFrame:
+    """Adds ``erased``, and empties the personal fields of changes that a later delete of their id follows.
+
+    Only ``lsn`` decides, so changes that arrive after the delete are erased as
+    well. Deletes are reduced to one row per id before they meet the changes.
+    """
+    deletes = changes.where((F.col("op") == "d") & F.col("id").isNotNull()).groupBy(F.col("id").alias("gone")).agg(
+        F.max("lsn").alias("gone_at"))
+    marked = changes.join(deletes, F.col("id") == F.col("gone"), "left").withColumn(
+        "erased", F.coalesce(F.col("gone_at") > F.col("lsn"), F.lit(False)))
+    return marked.select(*[F.when(~F.col("erased"), F.col(c)).alias(c) if c in ROW_FIELDS else F.col(c)
+                           for c in changes.columns], "erased")
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived change log without personal data of deleted customers, written as a new archive."""
+    out = new_work_dir(spark, "customer_erasure")
+    erase_deleted(customer_change_decode(spark, folder)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def version_history(changes: DataFrame) -> DataFrame:
     """Every row image a change set, with the time from which and until which it held.
 
@@ -171,6 +192,13 @@ FROM (SELECT topic, partition, "offset", decode(value)::JSON AS j FROM change_me
 
 CUSTOMER_CHANGE_DECODE_SQL = DECODED_CHANGES_SQL
 
+CUSTOMER_ERASURE_SQL = f"""
+WITH c AS ({DECODED_CHANGES_SQL}),
+g AS (SELECT id, max(lsn) AS gone_at FROM c WHERE op = 'd' GROUP BY id),
+e AS (SELECT c.*, coalesce(g.gone_at > c.lsn, false) AS erased FROM c LEFT JOIN g USING (id))
+SELECT * REPLACE ({', '.join(f"CASE WHEN NOT erased THEN {c} END AS {c}" for c in ROW_FIELDS)}) FROM e
+"""
+
 CUSTOMER_CDC_APPLY_SQL = f"""
 WITH c AS ({DECODED_CHANGES_SQL}),
 latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC) AS rn FROM c) WHERE rn = 1)

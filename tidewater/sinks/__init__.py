@@ -3,9 +3,9 @@
 from tidewater.sinks.files import (sink_parquet, sink_single_file, sink_snapshot,
                                    sink_text, snapshot_folder)
 from tidewater.sinks.jdbc import append_batch_once
-from tidewater.sinks.streams import run_to_completion, sink_memory, sink_stream_table
+from tidewater.sinks.streams import run_to_completion, sink_stream_table
 from tidewater.sinks.tables import write_clustered
 
 __all__ = ["sink_parquet", "sink_single_file", "sink_snapshot", "sink_text",
            "snapshot_folder", "append_batch_once", "run_to_completion",
-           "sink_memory", "sink_stream_table", "write_clustered"]
+           "sink_stream_table", "write_clustered"]
