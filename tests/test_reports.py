@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tidewater.plans import currency_history, currency_risk, edit_reports, hot_spots
+from tidewater.plans import currency_history, currency_risk, edit_reports, hot_spots, near_repeats
 from tidewater.schemas import INCIDENTS, MESSAGES
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (near_repeats.near_repeat_incidents, near_repeats.NEAR_REPEAT_INCIDENTS_SQL),
     (hot_spots.incident_hotspot_cells, hot_spots.INCIDENT_HOTSPOT_CELLS_SQL),
     (currency_risk.currency_monthly_risk, currency_risk.CURRENCY_MONTHLY_RISK_SQL),
     (currency_history.currency_daily_series, currency_history.CURRENCY_DAILY_SERIES_SQL),
@@ -44,3 +45,14 @@ def test_sessions_end_after_thirty_minutes(spark):
     rows = [(None, json.dumps(v).encode(), "edits", 0, i, datetime(2020, 1, 1), 0) for i, v in enumerate(values)]
     sessions = edit_reports.work_sessions(edit_reports.distinct_events(spark.createDataFrame(rows, MESSAGES)))
     assert sorted((r.edits, r.pages) for r in sessions.collect()) == [(1, 1), (2, 1)]
+
+
+def test_repeats_across_the_date_line_and_at_the_limits(spark):
+    start = datetime(2020, 1, 1)
+    # (incident, days later, lat, long): 0.0017 degrees are 189 metres, 0.0019 are 211.
+    places = [("a", 0, 0.0, 179.9999), ("b", 14, 0.0, -179.9999), ("c", 0, 50.0, 3.0), ("d", 1, 50.0017, 3.0), ("d", 1, 50.0036, 3.0),
+              ("e", 0, 89.9999, 10.0), ("f", 0.5, 89.9999, -170.0), ("g", 100, 50.0, 3.0), ("g", 101, 50.0, 3.0)]
+    rows = [{"incident_number": n, "offense_code": 1, "occurred_on_date": start + timedelta(days), "lat": lat, "long": long}
+            for n, days, lat, long in places]
+    events = near_repeats.located_events(spark.createDataFrame(rows + rows[:2], INCIDENTS))
+    assert [tuple(r) for r in near_repeats.followed_events(events).collect()] == [(1, 9, 3)]
