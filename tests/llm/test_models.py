@@ -2,7 +2,11 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tidewater.llm import quality, toxicity
+from tidewater.llm.labelled import held_out
 
 
 def labelled(spark, documents, tables, column, texts):
@@ -45,3 +49,26 @@ def test_no_labels_and_no_documents(spark, documents, tables):
     folder = tables(documents=documents(["a", None]), labels=labels)
     assert [r["score"] for r in quality.document_quality(spark, folder).collect()] == [0.5, 0.5]
     assert toxicity.document_toxicity(spark, folder).count() == 2
+
+
+@pytest.mark.parametrize("job,column", [(quality.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
+def test_labels_of_held_out_documents_change_no_score(spark, documents, tmp_path, job, column):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["plain", "words", "here", "Grobnik!" if i % 3 == 0 else "and"], k=30)) for i in range(300)]
+    texts += ["long " * 700_000 + "end", "", None]  # more than one slice of a batch
+    # A label column of documents must not clash with the one that is learned.
+    docs = documents(texts + texts[:1]).withColumn("label", F.lit("x")).withColumn(column, F.lit(7))
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias(column))
+    scores = []
+    for name, flipped in (("as_is", F.lit(False)), ("flipped", held_out(F.col("doc_id")))):
+        folder = str(tmp_path / name)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        labels.withColumn(column, F.when(flipped, 1 - F.col(column)).otherwise(F.col(column))).write.parquet(f"{folder}/labels.parquet")
+        scores.append({r["doc_id"]: r["score"] for r in job(spark, folder).collect()})
+    assert scores[0] == scores[1] and len(scores[0]) == len(texts) + 1
+    assert scores[0][0] == scores[0][len(texts)]  # equal texts, equal scores
+
+
+def test_no_documents_give_no_scores(spark, documents, tables):
+    folder = tables(documents=documents([]), labels=spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int"))
+    assert quality.document_quality(spark, folder).count() == toxicity.document_toxicity(spark, folder).count() == 0
