@@ -57,7 +57,7 @@ def made_up_documents():
     return rows
 
 
-@pytest.mark.parametrize("cells", [2_000_000, 100])
+@pytest.mark.parametrize("cells", [100_000, 100])
 def test_matches_brute_force(spark, tables, monkeypatch, cells):
     monkeypatch.setattr(source_divergence, "BLOCK_CELLS", cells)
     rows = made_up_documents()

@@ -32,13 +32,14 @@ SLICE_BYTES = 8 << 20
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 # Shares that one task compares at a time.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 100_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CHUNKS = "lang string, source string, chunk string, uses long, docs long, first_doc long, last_doc long"
+PLAIN_TERM = r"^[^\x00-\x60\x7B-\x7F]+$"
+CHUNKS = "group long, chunk string, uses long, docs long, first_doc long, last_doc long"
 
 
-def _count_slice(texts: FlatText, group: np.ndarray, first_row: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
+def _count_slice(texts: FlatText, group: np.ndarray, first_row: int) -> pa.RecordBatch:
     """Count the distinct chunks of each group: uses, documents, and the first and last document."""
     words = texts.words()
     owner = words.owners()
@@ -53,54 +54,66 @@ def _count_slice(texts: FlatText, group: np.ndarray, first_row: int) -> tuple[np
     data, bounds = join_pieces(np.arange(len(chosen)) * 2, words.data, spans)
     chunks = pa.LargeStringArray.from_buffers(len(chosen), pa.py_buffer(bounds), pa.py_buffer(data))
     other_doc = np.cumsum(new | (np.diff(docs, prepend=-1) != 0))
-    return docs[starts], {
-        "chunk": chunks.cast(pa.string()), "uses": pa.array(ends - starts),
-        "docs": pa.array(other_doc[ends - 1] - other_doc[starts] + 1),
-        "first_doc": pa.array(docs[starts] + first_row), "last_doc": pa.array(docs[ends - 1] + first_row)}
+    held = other_doc[ends - 1] - other_doc[starts] + 1
+    few = held < MIN_DOCUMENTS  # of more, nobody asks which
+    return pa.RecordBatch.from_pydict({
+        "group": group[docs[starts]], "chunk": chunks.cast(pa.string()), "uses": pa.array(ends - starts),
+        "docs": pa.array(held),
+        "first_doc": np.where(few, docs[starts] + first_row, 0), "last_doc": np.where(few, docs[ends - 1] + first_row, 0)})
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 40
     for batch in batches:
-        langs, sources = (batch[c].dictionary_encode() for c in ("lang", "source"))
-        group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-        done = 0
+        group = batch["group"].to_numpy()
         for texts in slices(batch["text"], SLICE_BYTES):
-            doc, columns = _count_slice(texts, group[done:done + len(texts)], row + done)
-            doc = pa.array(doc + done)
-            yield pa.RecordBatch.from_pydict({"lang": batch["lang"].take(doc), "source": batch["source"].take(doc), **columns})
-            done += len(texts)
-        row += len(batch)
+            yield _count_slice(texts, group[:len(texts)], row)
+            group, row = group[len(texts):], row + len(texts)
+
+
+def numbered_sources(docs: DataFrame) -> DataFrame:
+    """``(lang, source, group, lang_group)``: a number per source of a language, and one per language."""
+    pairs = stored(docs.select("lang", "source").distinct().withColumn("group", F.monotonically_increasing_id()), "sources")
+    langs = pairs.groupBy("lang").agg(F.min("group").alias("lang_group"))
+    return stored(pairs.join(langs, "lang").select("lang", "source", "group", "lang_group"), "numbered_sources")
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """Per language, source and distinct chunk: its uses, its documents, and two of them."""
-    counted = docs.select("lang", "source", "text").mapInArrow(_count_chunks, CHUNKS)
-    return counted.groupBy("lang", "source", "chunk").agg(
+    """Per ``group`` and distinct chunk of its texts: its uses, its documents, and two of them."""
+    return docs.select("group", "text").mapInArrow(_count_chunks, CHUNKS).groupBy("group", "chunk").agg(
         F.sum("uses").alias("uses"), F.sum("docs").alias("docs"),
         F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
 
 
 def chunk_terms(chunks: DataFrame) -> DataFrame:
-    """The counts of chunks as counts of their terms; each distinct chunk is split once."""
+    """The counts of chunks as counts of their terms; each distinct chunk is split once.
+
+    Most chunks are a single term in lower case. These stand for themselves, and
+    only the others are split and joined.
+    """
+    counts = ["uses", "docs", "first_doc", "last_doc"]
+    plain = F.col("chunk").rlike(PLAIN_TERM)
+    mixed = chunks.where(~plain)
     terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    split = chunks.select("chunk").distinct().select("chunk", terms.alias("terms")).where(F.size("terms") > 0)
-    return chunks.join(split, "chunk").select("lang", "source", F.explode("terms").alias("term"),
-                                              "uses", "docs", "first_doc", "last_doc")
+    split = mixed.select("chunk").distinct().select("chunk", terms.alias("terms")).where(F.size("terms") > 0)
+    return chunks.where(plain).select("group", F.col("chunk").alias("term"), *counts).union(
+        mixed.join(split, "chunk").select("group", F.explode("terms").alias("term"), *counts))
 
 
-def common_terms(terms: DataFrame, least: int = MIN_DOCUMENTS) -> DataFrame:
-    """``(lang, term)`` of terms in at least ``least`` (up to three) documents of a language.
+def common_terms(terms: DataFrame, sources: DataFrame) -> DataFrame:
+    """``(lang_group, term)`` of terms in at least ``MIN_DOCUMENTS`` documents of a language.
 
-    The chunks of a term can share documents. One or two documents of a chunk are
-    known by number and count once; a chunk with more decides by itself.
+    The chunks of a term can share documents. Where a chunk is in one or two, they
+    are known by number and count once; a chunk in more decides by itself.
     """
-    one = [F.struct(F.col(c).alias("doc"), F.lit(1).alias("n")) for c in ("first_doc", "last_doc")]
-    many = F.struct(F.lit(-1).cast("long").alias("doc"), F.lit(least).alias("n"))
-    seen = terms.select("lang", "term", F.explode(F.when(F.col("docs") >= least, F.array(many))
-                                                  .otherwise(F.array(*one))).alias("d"))
-    distinct = seen.groupBy("lang", "term", "d.doc").agg(F.max("d.n").alias("n"))
-    return distinct.groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", "term")
+    first, last = (F.struct(F.col(c).alias("doc"), F.lit(1).alias("n")) for c in ("first_doc", "last_doc"))
+    many = F.struct(F.lit(-1).cast("long").alias("doc"), F.lit(MIN_DOCUMENTS).alias("n"))
+    found = F.when(F.col("docs") >= MIN_DOCUMENTS, F.array(many)).when(F.col("docs") == 1, F.array(first)).otherwise(
+        F.array(first, last))
+    seen = terms.join(sources.select("group", "lang_group"), "group").select("lang_group", "term", F.explode(found).alias("d"))
+    distinct = seen.groupBy("lang_group", "term", "d.doc").agg(F.max("d.n").alias("n"))
+    return (distinct.groupBy("lang_group", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
+            .select("lang_group", "term"))
 
 
 def share(uses: Column, total: Column, vocabulary: Column) -> Column:
@@ -134,13 +147,16 @@ def divergence(docs: DataFrame) -> DataFrame:
     its language does, up to ``TOP_TERMS``.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    terms = stored(chunk_terms(stored(chunk_counts(docs), "chunk_counts")), "chunk_terms")
-    uses = terms.groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"))
-    uses = stored(uses.join(common_terms(terms), ["lang", "term"]), "term_uses")
+    sources = numbered_sources(docs)
+    chunks = stored(chunk_counts(docs.join(sources, ["lang", "source"])), "chunk_counts")
+    terms = stored(chunk_terms(chunks), "chunk_terms")
+    by_source = terms.groupBy("group", "term").agg(F.sum("uses").alias("uses")).join(sources, "group")
+    uses = stored(by_source.join(common_terms(terms, sources), ["lang_group", "term"])
+                  .select("lang", "source", "term", "uses"), "term_uses")
 
     vocabulary = uses.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("vocabulary"))
     totals = uses.groupBy("lang", "source").agg(F.sum("uses").alias("total"))
-    groups = (docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
+    groups = (sources.select("lang", "source").join(totals, ["lang", "source"], "left")
               .join(vocabulary, "lang", "left").fillna(0, ["total", "vocabulary"]))
     groups = stored(groups.withColumn("unused_p", share(F.lit(0), F.col("total"), F.col("vocabulary"))), "source_totals")
     langs = groups.groupBy("lang", "vocabulary").agg(F.sum("total").alias("lang_total"), F.count("*").alias("sources"))
