@@ -71,3 +71,13 @@ def test_matches_brute_force(spark, tables, monkeypatch, cells):
 
 def test_no_documents(spark, tables):
     assert source_divergence.source_divergence(spark, tables(documents=spark.createDataFrame([], SCHEMA))).count() == 0
+
+
+def test_terms_move_once_and_rare_ones_end_there(spark):
+    texts = [(0, 0, "The cat, the dog"), (0, 1, "THE cat"), (0, 1, "(the) bird"), (5, 5, "cat"), (5, 5, "cat cat")]
+    terms = source_divergence.common_terms(spark.createDataFrame(texts, "lang_group long, group long, text string"))
+    assert sorted(tuple(r) for r in terms.select("lang_group", "group", "term", "uses", "lang_uses").collect()) == [
+        (0, 0, "the", 2, 4), (0, 1, "the", 2, 4)]
+    assert terms.where("first").count() == 1
+    plan = terms._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange ") == 1

@@ -1,10 +1,9 @@
 """How the vocabulary of each source differs from its language's and from other sources'.
 
-Texts repeat their words, so they are first reduced to chunks between white
-space: each slice of documents counts its chunks in numpy, Spark adds the counts
-up, and each distinct chunk is split into terms once. Terms are lower-cased runs
-of ASCII letters and non-ASCII characters; those in fewer than three documents of
-a language are left out.
+Terms are lower-cased runs of ASCII letters and non-ASCII characters. Texts repeat
+them, so each slice of documents first counts its terms in numpy. Spark then brings the
+counts together by language and term, adds them up, and leaves out terms in fewer than
+three documents of the language.
 
 A term's share ``p`` is smoothed by one occurrence and kept as an integer of
 parts in a billion, so that all figures are exact. Two shares differ by
@@ -20,11 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.flat_text import FlatText, join_pieces, mix, slices
+from tidewater.llm.flat_text import LOWER_CASE, FlatText, join_pieces, mix, slices
 from tidewater.llm.stored import stored
 from tidewater.sources import read_table
 
@@ -34,41 +32,37 @@ TOP_TERMS = 200
 # Shares that one task compares at a time.
 BLOCK_CELLS = 100_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-PLAIN_TERM = r"^[^\x00-\x60\x7B-\x7F]+$"
-CHUNKS = "group long, chunk string, uses long, docs long, first_doc long, last_doc long"
+# Bytes between terms: all of ASCII except letters.
+TERM_BREAKS = np.array([b < 128 and chr(b) not in UPPER + LOWER for b in range(256)])
+TERM_COUNTS = "lang_group long, group long, term string, uses long, docs long"
 
 
-def _count_slice(texts: FlatText, group: np.ndarray, first_row: int) -> pa.RecordBatch:
-    """Count the distinct chunks of each group: uses, documents, and the first and last document."""
-    words = texts.words()
+def _count_slice(texts: FlatText, lang_group: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+    """Count the distinct terms of each group: their uses, and the documents that have them."""
+    words = FlatText(LOWER_CASE[texts.data], texts.bounds).words(TERM_BREAKS)
     owner = words.owners()
-    keys = mix(words.hashes() ^ mix(group[owner].astype(np.uint64)))
+    keys = mix(words.hashes() ^ mix(group.astype(np.uint64))[owner])
     order = np.argsort(keys, kind="stable")  # keeps documents in order
     keys, docs = keys[order], owner[order]
     new = np.diff(keys, prepend=~keys[:1]) != 0
     starts = np.flatnonzero(new)
     ends = np.append(starts[1:], len(keys))[:len(starts)]
+    other_doc = np.cumsum(new | (np.diff(docs, prepend=-1) != 0))
     chosen = order[starts]
     spans = np.stack([words.starts[chosen], words.ends[chosen]], axis=1).ravel()
     data, bounds = join_pieces(np.arange(len(chosen)) * 2, words.data, spans)
-    chunks = pa.LargeStringArray.from_buffers(len(chosen), pa.py_buffer(bounds), pa.py_buffer(data))
-    other_doc = np.cumsum(new | (np.diff(docs, prepend=-1) != 0))
-    held = other_doc[ends - 1] - other_doc[starts] + 1
-    few = held < MIN_DOCUMENTS  # of more, nobody asks which
+    terms = pa.LargeStringArray.from_buffers(len(chosen), pa.py_buffer(bounds), pa.py_buffer(data))
     return pa.RecordBatch.from_pydict({
-        "group": group[docs[starts]], "chunk": chunks.cast(pa.string()), "uses": pa.array(ends - starts),
-        "docs": pa.array(held),
-        "first_doc": np.where(few, docs[starts] + first_row, 0), "last_doc": np.where(few, docs[ends - 1] + first_row, 0)})
+        "lang_group": lang_group[docs[starts]], "group": group[docs[starts]], "term": terms.cast(pa.string()),
+        "uses": ends - starts, "docs": other_doc[ends - 1] - other_doc[starts] + 1})
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row = TaskContext.get().partitionId() << 40
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        group = batch["group"].to_numpy()
+        lang_group, group = batch["lang_group"].to_numpy(), batch["group"].to_numpy()
         for texts in slices(batch["text"], SLICE_BYTES):
-            yield _count_slice(texts, group[:len(texts)], row)
-            group, row = group[len(texts):], row + len(texts)
+            yield _count_slice(texts, lang_group[:len(texts)], group[:len(texts)])
+            lang_group, group = lang_group[len(texts):], group[len(texts):]
 
 
 def numbered_sources(docs: DataFrame) -> DataFrame:
@@ -78,42 +72,21 @@ def numbered_sources(docs: DataFrame) -> DataFrame:
     return stored(pairs.join(langs, "lang").select("lang", "source", "group", "lang_group"), "numbered_sources")
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """Per ``group`` and distinct chunk of its texts: its uses, its documents, and two of them."""
-    return docs.select("group", "text").mapInArrow(_count_chunks, CHUNKS).groupBy("group", "chunk").agg(
-        F.sum("uses").alias("uses"), F.sum("docs").alias("docs"),
-        F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
-
-
-def chunk_terms(chunks: DataFrame) -> DataFrame:
-    """The counts of chunks as counts of their terms; each distinct chunk is split once.
-
-    Most chunks are a single term in lower case. These stand for themselves, and
-    only the others are split and joined.
-    """
-    counts = ["uses", "docs", "first_doc", "last_doc"]
-    plain = F.col("chunk").rlike(PLAIN_TERM)
-    mixed = chunks.where(~plain)
-    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    split = mixed.select("chunk").distinct().select("chunk", terms.alias("terms")).where(F.size("terms") > 0)
-    return chunks.where(plain).select("group", F.col("chunk").alias("term"), *counts).union(
-        mixed.join(split, "chunk").select("group", F.explode("terms").alias("term"), *counts))
-
-
-def common_terms(terms: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(lang_group, term)`` of terms in at least ``MIN_DOCUMENTS`` documents of a language.
+def common_terms(docs: DataFrame) -> DataFrame:
+    """Uses of each term by ``group``, for terms in at least ``MIN_DOCUMENTS`` documents of the language.
 
-    The chunks of a term can share documents. Where a chunk is in one or two, they
-    are known by number and count once; a chunk in more decides by itself.
+    ``term_id`` numbers the terms of all languages, ``lang_uses`` counts a term in its
+    whole language, and ``first`` marks one row of each term.
     """
-    first, last = (F.struct(F.col(c).alias("doc"), F.lit(1).alias("n")) for c in ("first_doc", "last_doc"))
-    many = F.struct(F.lit(-1).cast("long").alias("doc"), F.lit(MIN_DOCUMENTS).alias("n"))
-    found = F.when(F.col("docs") >= MIN_DOCUMENTS, F.array(many)).when(F.col("docs") == 1, F.array(first)).otherwise(
-        F.array(first, last))
-    seen = terms.join(sources.select("group", "lang_group"), "group").select("lang_group", "term", F.explode(found).alias("d"))
-    distinct = seen.groupBy("lang_group", "term", "d.doc").agg(F.max("d.n").alias("n"))
-    return (distinct.groupBy("lang_group", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
-            .select("lang_group", "term"))
+    counts = (docs.select("lang_group", "group", "text").mapInArrow(_count_terms, TERM_COUNTS)
+              .repartition("lang_group", "term")  # so that sums by group and by language need no other shuffle
+              .groupBy("lang_group", "group", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
+              .withColumn("row", F.monotonically_increasing_id()))
+    everywhere = Window.partitionBy("lang_group", "term")
+    return (counts.withColumns({"lang_docs": F.sum("docs").over(everywhere), "lang_uses": F.sum("uses").over(everywhere),
+                                "term_id": F.min("row").over(everywhere)})
+            .where(F.col("lang_docs") >= MIN_DOCUMENTS)
+            .select("lang_group", "group", "term", "term_id", "uses", "lang_uses", (F.col("row") == F.col("term_id")).alias("first")))
 
 
 def share(uses: Column, total: Column, vocabulary: Column) -> Column:
@@ -125,12 +98,11 @@ def share(uses: Column, total: Column, vocabulary: Column) -> Column:
 
 def _compare_sources(terms: pa.Table, sources: pa.Table) -> pa.Table:
     """Differences of all sources of a language, summed over one block of its terms."""
-    sources = sources.sort_by("source")
+    sources = sources.sort_by("group")
     names = sources["source"].combine_chunks()
-    ids = terms["term"].combine_chunks().dictionary_encode()
-    shares = np.repeat(sources["unused_p"].to_numpy()[:, None], len(ids.dictionary), axis=1)
-    at = np.searchsorted(np.array(names.to_pylist(), dtype=object), np.array(terms["source"].to_pylist(), dtype=object))
-    shares[at.astype(np.int64), ids.indices.to_numpy()] = terms["p"].to_numpy()
+    ids, column = np.unique(terms["term_id"].to_numpy(), return_inverse=True)
+    shares = np.repeat(sources["unused_p"].to_numpy()[:, None], len(ids), axis=1)
+    shares[np.searchsorted(sources["group"].to_numpy(), terms["group"].to_numpy()), column] = terms["p"].to_numpy()
     pairs = []
     for i in range(len(names)):
         value = ((shares[i] - shares) ** 2 // shares).sum(axis=1)
@@ -148,34 +120,30 @@ def divergence(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     sources = numbered_sources(docs)
-    chunks = stored(chunk_counts(docs.join(sources, ["lang", "source"])), "chunk_counts")
-    terms = stored(chunk_terms(chunks), "chunk_terms")
-    by_source = terms.groupBy("group", "term").agg(F.sum("uses").alias("uses")).join(sources, "group")
-    uses = stored(by_source.join(common_terms(terms, sources), ["lang_group", "term"])
-                  .select("lang", "source", "term", "uses"), "term_uses")
-
-    vocabulary = uses.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("vocabulary"))
-    totals = uses.groupBy("lang", "source").agg(F.sum("uses").alias("total"))
-    groups = (sources.select("lang", "source").join(totals, ["lang", "source"], "left")
-              .join(vocabulary, "lang", "left").fillna(0, ["total", "vocabulary"]))
-    groups = stored(groups.withColumn("unused_p", share(F.lit(0), F.col("total"), F.col("vocabulary"))), "source_totals")
-    langs = groups.groupBy("lang", "vocabulary").agg(F.sum("total").alias("lang_total"), F.count("*").alias("sources"))
-    shares = uses.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", share(F.col("uses"), F.col("total"), F.col("vocabulary")).alias("p"))
-
-    cells = langs.select(F.max(F.col("vocabulary") * F.col("sources"))).first()[0] or 0
+    uses = stored(common_terms(docs.join(sources, ["lang", "source"])), "term_uses")
+
+    totals = uses.groupBy("group").agg(F.sum("uses").alias("total"), F.count_if("first").alias("new_terms"))
+    groups = sources.join(totals, "group", "left").fillna(0, ["total", "new_terms"])
+    langs = groups.groupBy("lang_group").agg(F.sum("total").alias("lang_total"), F.sum("new_terms").alias("vocabulary"),
+                                             F.count("*").alias("sources"))
+    groups = stored(groups.join(langs, "lang_group").withColumn(
+        "unused_p", share(F.lit(0), F.col("total"), F.col("vocabulary"))), "source_totals")
+    shares = uses.join(groups.drop("lang_group"), "group").withColumn(
+        "p", share(F.col("uses"), F.col("total"), F.col("vocabulary")))
+
+    cells = groups.select(F.max(F.col("vocabulary") * F.col("sources"))).first()[0] or 0
     blocks = 1 + cells // BLOCK_CELLS
-    block = F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block")
-    everywhere = groups.select("lang", "source", "unused_p", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    pairs = (shares.select("lang", "source", "term", "p", block).groupBy("lang", "block")
-             .cogroup(everywhere.withColumn("block", F.col("block").cast("long")).groupBy("lang", "block"))
+    block = F.pmod(F.xxhash64("term_id"), F.lit(blocks).cast("long")).alias("block")
+    everywhere = groups.select("lang_group", "group", "lang", "source", "unused_p",
+                               F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    pairs = (shares.select("lang_group", "group", "term_id", "p", block).groupBy("lang_group", "block")
+             .cogroup(everywhere.groupBy("lang_group", "block"))
              .applyInArrow(_compare_sources, "lang string, source string, item string, value long")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
-    usual = (uses.groupBy("lang", "term").agg(F.sum("uses").alias("uses")).join(langs, "lang")
-             .select("lang", "term", share(F.col("uses"), F.col("lang_total"), F.col("vocabulary")).alias("q")))
+    usual = shares.withColumn("q", share(F.col("lang_uses"), F.col("lang_total"), F.col("vocabulary")))
     apart = F.col("p") - F.col("q")
-    more = shares.join(usual, ["lang", "term"]).where("p > q").select(
+    more = usual.where("p > q").select(
         "lang", "source", F.col("term").alias("item"), F.call_function("div", apart * apart, F.col("q")).alias("value"))
 
     place = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
